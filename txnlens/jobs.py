@@ -351,21 +351,39 @@ def class_weights(spark, tables_dir):
     return sampling.class_weights(_txns(spark, tables_dir))
 
 
-def kmeans_sweep(spark, tables_dir):
+_KMEANS_FITS: dict = {}
+
+
+def _kmeans(spark, tables_dir):
+    """Fitted k-means models per k for one input, memoised in this session (models are small)."""
     s = SETTINGS
-    return models.kmeans_sweep(_txns(spark, tables_dir), s.min_clusters, s.max_clusters, s.kmeans_starts, s.seed)
+    key = (id(spark.sparkContext), tables_dir, s.min_clusters, s.max_clusters, s.kmeans_starts, s.seed)
+    if key not in _KMEANS_FITS:
+        txns = _txns(spark, tables_dir)
+        vectors = models.clustering_vectors(txns).persist()
+        try:
+            _KMEANS_FITS[key] = models.kmeans_models(vectors, models._ks(vectors, s.min_clusters, s.max_clusters),
+                                                     s.kmeans_starts, s.seed)
+        finally:
+            vectors.unpersist()
+    return _KMEANS_FITS[key]
+
+
+def kmeans_sweep(spark, tables_dir):
+    fits = _kmeans(spark, tables_dir)
+    return spark.createDataFrame([(k, float(c)) for k, (_, c) in sorted(fits.items())], "k int, inertia double")
 
 
 def silhouette(spark, tables_dir):
     s = SETTINGS
     return models.silhouette(_txns(spark, tables_dir), s.min_clusters, s.max_clusters, s.kmeans_starts, s.seed,
-                             s.silhouette_sample)
+                             s.silhouette_sample, models=_kmeans(spark, tables_dir))
 
 
 def cluster_sizes(spark, tables_dir):
     s = SETTINGS
     return models.cluster_sizes(_txns(spark, tables_dir), s.min_clusters, s.max_clusters, s.kmeans_starts, s.seed,
-                                s.silhouette_sample)
+                                s.silhouette_sample, models=_kmeans(spark, tables_dir))
 
 
 # -- scoring and monitoring -----------------------------------------------------------------------

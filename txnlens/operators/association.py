@@ -183,9 +183,7 @@ def mutual_info(df: DataFrame, features=MODEL_FEATURES, label: str = "is_fraud",
     for c in features:
         x, lo, hi = F.col(c), F.col(f"lo_{c}"), F.col(f"hi_{c}")
         width = (hi - lo) / bins
-        k = F.floor((x - lo) / width)
-        k = F.when(x < lo + k * width, k - 1).when(x >= lo + (k + 1) * width, k + 1).otherwise(k)
-        k = F.least(F.greatest(k, F.lit(0)), F.lit(bins - 1))
+        k = F.least(F.greatest(F.floor((x - lo) / width), F.lit(0)), F.lit(bins - 1))
         b = F.when(x.isNull(), F.lit(-1)).when(hi == lo, F.lit(0)).otherwise(k).cast("int")
         entries.append(F.struct(F.lit(c).alias("feature"), b.alias("bin")))
     long = joined.select(F.col(label).alias("_y"), F.explode(F.array(*entries)).alias("e")).select("e.feature", "e.bin", "_y")
