@@ -13,12 +13,20 @@ import pandas as pd
 TABLES = ("txn_log", "txn_feed_text", "analyst_reviews")
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+class Result:
+    """Rows of a DuckDB result as Python objects (dates stay dates, nested values stay nested)."""
+
+    def __init__(self, table):
+        self.columns = list(table.column_names)
+        self.records = table.to_pylist()
+
+
+def duck(tables_dir: str, sql: str) -> Result:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con.execute(sql).df()
+    return Result(con.execute(sql).to_arrow_table())
 
 
 def _norm(v):
@@ -26,6 +34,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NaT:
+        return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
@@ -76,11 +86,12 @@ def _close(a, b, rel=1e-6, abs_=1e-9) -> bool:
     return a == b
 
 
-def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-6, skip=()) -> None:
+def assert_same(spark_df, expected, rel: float = 1e-6, skip=()) -> None:
     columns = [c for c in spark_df.columns if c not in skip]
     assert [c for c in expected.columns if c not in skip] == columns, (list(expected.columns), columns)
     got = sorted(_rows([r.asDict(recursive=False) for r in spark_df.collect()], columns), key=_key)
-    exp = sorted(_rows(expected.to_dict("records"), columns), key=_key)
+    records = expected.records if isinstance(expected, Result) else expected.to_dict("records")
+    exp = sorted(_rows(records, columns), key=_key)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for i, (g, e) in enumerate(zip(got, exp)):
         for c, a, b in zip(columns, g, e):
