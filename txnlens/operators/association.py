@@ -67,21 +67,20 @@ def pearson_pairs(df: DataFrame, features=MODEL_FEATURES, ts: str = "timestamp")
     features = list(features)
     vals = _finite_features(df, features, ts)
     pairs = feature_pairs(features)
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [F.count_if(both).alias(f"n_{k}"), F.covar_pop(xa, xb).alias(f"c_{k}"),
-                 F.stddev_pop(xa).alias(f"sa_{k}"), F.stddev_pop(xb).alias(f"sb_{k}")]
-    one = vals.agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n_{k}") >= 2) & (F.col(f"sa_{k}") > 0) & (F.col(f"sb_{k}") > 0)
-        r = F.when(ok, F.col(f"c_{k}") / (F.col(f"sa_{k}") * F.col(f"sb_{k}")))
-        r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-        rows.append(F.struct(F.lit(k + 1).alias("pair_no"), F.lit(a).alias("feature1"), F.lit(b).alias("feature2"),
-                             F.col(f"n_{k}").alias("n_pairs"), r.alias("pearson")))
-    return one.select(F.explode(F.array(*rows)).alias("p")).select("p.*").orderBy("pair_no")
+    # Long form: one (pair, x, y) row per complete pair of each row; four aggregates per pair group.
+    entries = F.array(*[F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
+                               F.struct(F.lit(k + 1).alias("pair_no"), F.col(a).alias("x"), F.col(b).alias("y")))
+                        for k, (a, b) in enumerate(pairs)])
+    long = vals.select(F.explode(entries).alias("e")).where(F.col("e").isNotNull()).select("e.*")
+    stats = long.groupBy("pair_no").agg(F.count(F.lit(1)).alias("n_pairs"), F.covar_pop("x", "y").alias("c"),
+                                        F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"))
+    names = df.sparkSession.createDataFrame([(k + 1, a, b) for k, (a, b) in enumerate(pairs)],
+                                            "pair_no int, feature1 string, feature2 string")
+    ok = (F.col("n_pairs") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    r = F.least(F.greatest(F.when(ok, F.col("c") / (F.col("sx") * F.col("sy"))), F.lit(-1.0)), F.lit(1.0))
+    return names.join(F.broadcast(stats), "pair_no", "left").select(
+        "pair_no", "feature1", "feature2", F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"),
+        r.alias("pearson")).orderBy("pair_no")
 
 
 def spearman_pairs(df: DataFrame, features=MODEL_FEATURES, ts: str = "timestamp",

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnlens.session import ship_package, shared_dir, shuffle_partitions
+from txnlens.session import new_output_dir, ship_package, shared_dir, shuffle_partitions
 
 _PID = "_slice"
 
@@ -30,6 +30,14 @@ def _ranged(df: DataFrame, order: list, partitions: int | None) -> DataFrame:
     return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write to a fresh folder below the shared folder and read back (cuts the lineage once)."""
+    spark = df.sparkSession
+    path = new_output_dir(spark, "ordered")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ordered_prefix(df: DataFrame, order: list, weights: list[str],
                    partitions: int | None = None) -> DataFrame:
     """Adds ``<w>_before`` per weight column: the sum of ``w`` over all rows strictly earlier in
@@ -55,7 +63,7 @@ def ordered_prefix(df: DataFrame, order: list, weights: list[str],
                 carry[w] = carry[w] + s.sum()
             yield pdf
 
-    local = ranged.mapInPandas(running_sums, out_schema).checkpoint(eager=True)
+    local = _materialise(ranged.mapInPandas(running_sums, out_schema))
     totals = local.groupBy(_PID).agg(*[F.sum(w).alias(f"_tot_{w}") for w in weights])
     earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PID, *[
@@ -180,7 +188,7 @@ def ordered_lag(df: DataFrame, order: list, partition_col: str, value_cols: list
                     last_vals[c] = pdf[c].iloc[-1]
             yield pdf
 
-    local = ranged.mapInPandas(lag_in_slice, out_schema).checkpoint(eager=True)
+    local = _materialise(ranged.mapInPandas(lag_in_slice, out_schema))
     # The last row of each slice continues into the head row of the next non-empty slice.
     tails = local.groupBy(_PID).agg(
         F.max_by(F.struct(F.col(partition_col).alias("k"), *[F.col(c).alias(c) for c in value_cols]),
