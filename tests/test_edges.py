@@ -38,6 +38,8 @@ def test_constant_and_short_columns(spark):
     assert numeric.numeric_summary(few).count() == 0
     p = {(r.feature1, r.feature2): r.pearson for r in association.pearson_pairs(df).collect()}
     assert p[("amount", "geo_anomaly_score")] is None
+    rho = {(r.feature1, r.feature2): r.spearman for r in association.spearman_pairs(df).collect()}
+    assert rho[("amount", "geo_anomaly_score")] is None and rho[("month", "quarter")] is None
     norm = {r.column_name: r.k2 for r in numeric.normality(few).collect()}
     assert all(v is None for v in norm.values())
 

@@ -73,11 +73,15 @@ def pearson_pairs(df: DataFrame, features=MODEL_FEATURES, ts: str = "timestamp")
                         for k, (a, b) in enumerate(pairs)])
     long = vals.select(F.explode(entries).alias("e")).where(F.col("e").isNotNull()).select("e.*")
     stats = long.groupBy("pair_no").agg(F.count(F.lit(1)).alias("n_pairs"), F.covar_pop("x", "y").alias("c"),
-                                        F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"))
+                                        F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"),
+                                        (F.min("x") < F.max("x")).alias("x_varies"),
+                                        (F.min("y") < F.max("y")).alias("y_varies"))
     names = df.sparkSession.createDataFrame([(k + 1, a, b) for k, (a, b) in enumerate(pairs)],
                                             "pair_no int, feature1 string, feature2 string")
-    ok = (F.col("n_pairs") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
-    r = F.least(F.greatest(F.when(ok, F.col("c") / (F.col("sx") * F.col("sy"))), F.lit(-1.0)), F.lit(1.0))
+    # A constant side is detected exactly by min == max; its streaming deviation can be a tiny non-zero.
+    ok = (F.col("n_pairs") >= 2) & F.col("x_varies") & F.col("y_varies") & (F.col("sx") > 0) & (F.col("sy") > 0)
+    # greatest/least skip nulls, so the undefined case is applied outside the clipping.
+    r = F.when(ok, F.least(F.greatest(F.col("c") / (F.col("sx") * F.col("sy")), F.lit(-1.0)), F.lit(1.0)))
     return names.join(F.broadcast(stats), "pair_no", "left").select(
         "pair_no", "feature1", "feature2", F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"),
         r.alias("pearson")).orderBy("pair_no")
@@ -129,8 +133,8 @@ def spearman_pairs(df: DataFrame, features=MODEL_FEATURES, ts: str = "timestamp"
     out = []
     for k, (a, b) in enumerate(pairs):
         ok = (F.col(f"n_{k}") >= 2) & (F.col(f"aa_{k}") > 0) & (F.col(f"bb_{k}") > 0)
-        rho = F.when(ok, F.col(f"ab_{k}") / F.sqrt(F.col(f"aa_{k}") * F.col(f"bb_{k}")))
-        rho = F.least(F.greatest(rho, F.lit(-1.0)), F.lit(1.0))
+        rho = F.col(f"ab_{k}") / F.sqrt(F.col(f"aa_{k}") * F.col(f"bb_{k}"))
+        rho = F.when(ok, F.least(F.greatest(rho, F.lit(-1.0)), F.lit(1.0)))
         out.append(F.struct(F.lit(k + 1).alias("pair_no"), F.lit(a).alias("feature1"), F.lit(b).alias("feature2"),
                             F.col(f"n_{k}").cast("long").alias("n_pairs"), rho.alias("spearman")))
     return one.select(F.explode(F.array(*out)).alias("p")).select("p.*").orderBy("pair_no")
@@ -206,7 +210,8 @@ def chi_square_pairs(df: DataFrame, candidates=CHI_SQUARE_CANDIDATES, max_cardin
                      max_tests: int = 10) -> list[tuple[str, str]]:
     """The tested pairs: candidates with 2..max_cardinality-1 distinct values, pairs i < j, first
     ``max_tests``. Reads one small aggregate of distinct counts."""
-    table = with_weekend_text(df) if "is_weekend" in candidates and "is_weekend" not in df.columns else df
+    derive = "is_weekend" in candidates and "is_weekend" not in df.columns and "timestamp" in df.columns
+    table = with_weekend_text(df) if derive else df
     present = [c for c in candidates if c in table.columns]
     if not present:
         return []
@@ -219,7 +224,8 @@ def crosstab(df: DataFrame, pairs: list[tuple[str, str]] | None = None) -> DataF
     """Long contingency counts (variable1, variable2, value1, value2, n) for each tested pair, from one
     exploded aggregation whose groups are bounded by pairs x cardinality^2."""
     pairs = chi_square_pairs(df) if pairs is None else pairs
-    table = with_weekend_text(df) if "is_weekend" not in df.columns else df
+    wants_weekend = any("is_weekend" in pair for pair in pairs) and "is_weekend" not in df.columns
+    table = with_weekend_text(df) if wants_weekend else df
     schema = "variable1 string, variable2 string, value1 string, value2 string, n bigint"
     if not pairs:
         return df.sparkSession.createDataFrame([], schema)
