@@ -15,7 +15,7 @@ from txnlens.functions.stats import sample_skewness
 from txnlens.operators.joins import skew_safe_join
 from txnlens.operators.rank import exact_quantiles, ordered_prefix, quantile_columns
 from txnlens.operators.temporal import with_calendar
-from txnlens.operators.values import unpivot_text, unpivot_numbers, value_counts
+from txnlens.operators.values import as_text, unpivot_text, unpivot_numbers, value_counts
 from txnlens.sources.tables import finite_or_null, is_finite, is_missing
 
 GAP = "time_since_last_transaction"
@@ -98,14 +98,30 @@ def label_maps(txns: DataFrame, columns) -> DataFrame:
         "column_name", "value", (F.col("_one_before") - F.col("_off")).cast("int").alias("code"), "_rows")
 
 
+# A code map of at most this many entries is shipped whole to every task (a few tens of MB).
+BROADCAST_MAP_ROWS = 1_000_000
+
+
 def apply_labels(txns: DataFrame, maps: DataFrame, columns, key: str = "transaction_id",
                  suffix: str = "_enc", unseen: int = -1) -> DataFrame:
-    """(key, <col>_enc...) from the code maps; a value missing from the maps gets ``unseen``."""
-    long = unpivot_text(txns, list(columns), extra=[key]).withColumn("value", F.coalesce("value", F.lit("nan")))
-    joined = skew_safe_join(long, maps.select("column_name", "value", "code", "_rows"), ["column_name", "value"], "left")
-    return joined.groupBy(key).agg(*[
-        F.coalesce(F.max(F.when(F.col("column_name") == c, F.col("code"))), F.lit(unseen)).cast("int").alias(f"{c}{suffix}")
-        for c in columns])
+    """(key, <col>_enc...) from the code maps; a value missing from the maps gets ``unseen``.
+
+    Each column is looked up in its own map. The map sizes are read from one small aggregate; a map
+    within ``BROADCAST_MAP_ROWS`` is broadcast, so the transaction rows stay where they are, and a
+    larger one goes through the hot-key-safe shuffle join.
+    """
+    columns = list(columns)
+    sizes = {r.column_name: r.n for r in maps.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    probe = [f"_v{i}" for i in range(len(columns))]
+    out = txns.select(key, *[F.coalesce(as_text(txns, c), F.lit("nan")).alias(v) for c, v in zip(columns, probe)])
+    for c, v in zip(columns, probe):
+        m = maps.where(F.col("column_name") == c).select(F.col("value").alias(v), F.col("code").alias(f"{c}{suffix}"), "_rows")
+        if sizes.get(c, 0) <= BROADCAST_MAP_ROWS:
+            out = out.join(F.broadcast(m.drop("_rows")), v, "left")
+        else:
+            out = skew_safe_join(out, m, [v], "left")
+    return out.select(key, *[F.coalesce(F.col(f"{c}{suffix}"), F.lit(unseen)).cast("int").alias(f"{c}{suffix}")
+                             for c in columns])
 
 
 # -- amount ---------------------------------------------------------------------------------------
@@ -133,11 +149,13 @@ def robust_parameters(table: DataFrame, columns=ROBUST_COLUMNS) -> DataFrame:
     return q.select("column_name", "median", "q1", "q3", F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("scale"))
 
 
-def apply_robust(table: DataFrame, params: DataFrame, columns=ROBUST_COLUMNS, key: str = "transaction_id") -> DataFrame:
+def apply_robust(table: DataFrame, params: DataFrame, columns=ROBUST_COLUMNS, key: str = "transaction_id",
+                 keep=()) -> DataFrame:
     """(x - median) / scale per column; null stays null, infinities keep their sign. The
-    parameters are at most one row per column, collected and inlined as literals."""
+    parameters are at most one row per column, collected and inlined as literals, so scaling is a
+    projection: ``keep`` columns ride along instead of being joined back."""
     p = {r.column_name: (r.median, r.scale) for r in params.collect()}
-    out = [F.col(key)]
+    out = [F.col(key), *[F.col(c) for c in keep]]
     for c in columns:
         x = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
         med, scale = p.get(c, (None, 1.0))
