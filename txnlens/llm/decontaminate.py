@@ -170,18 +170,25 @@ def _matches(batch: list[str], index: ItemIndex, least_overlap: float) -> dict[t
     return found
 
 
+def item_indexes(benchmark: DataFrame, threshold: float, items_per_index: int) -> list[ItemIndex]:
+    """Indexes over all items with a text; each holds about ``items_per_index``, which bounds what a task is sent."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").filter("text is not null")
+    blocks = max(1, -(-items.count() // items_per_index))
+    out = []
+    for k in range(blocks):
+        block = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k) if blocks > 1 else items
+        out.append(ItemIndex(sorted(map(tuple, block.collect()), key=lambda x: (x[0] is None, x)), threshold))
+    return out
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6, least_overlap: float = 0.5,
                items_per_index: int = 20000) -> DataFrame:
     """doc_id, item_id, score, question_overlap, answer_overlap: every test item that a document holds.
 
     An item counts when a passage reaches ``threshold`` of its full BM25 score and ``least_overlap`` of the word
     triples in each half of the item. Items without words and null or empty texts never match; items or documents that
-    repeat are reported each. A benchmark of more than ``items_per_index`` items is searched in blocks, each with an
-    index of that bounded size. An empty benchmark gives an empty result."""
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").filter("text is not null")
-    blocks = max(1, -(-items.count() // items_per_index))
-
+    repeat are reported each. A benchmark of more than ``items_per_index`` items is searched in blocks. An empty
+    benchmark gives an empty result."""
     def search(index: ItemIndex):
         def run(batches):
             for batch in slices(batches):
@@ -194,12 +201,25 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.
                     names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
         return run
 
-    found = []
-    for k in range(blocks):
-        block = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k) if blocks > 1 else items
-        index = ItemIndex(sorted(map(tuple, block.collect()), key=lambda x: (x[0] is None, x)), threshold)
-        found.append(map_batches(documents, search(index), RESULT))
-    return reduce(DataFrame.unionAll, found)
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    return reduce(DataFrame.unionAll, [map_batches(documents, search(index), RESULT)
+                                       for index in item_indexes(benchmark, threshold, items_per_index)])
+
+
+def without_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6, least_overlap: float = 0.5,
+                  items_per_index: int = 20000) -> DataFrame:
+    """The documents, with all their columns, that hold no test item, by the rules of find_leaks."""
+    def search(index: ItemIndex):
+        def run(batches):
+            for batch in slices(batches):
+                keep = np.ones(batch.num_rows, bool)
+                keep[[k for k, _ in _matches(texts(batch), index, least_overlap)]] = False
+                yield batch.filter(pa.array(keep))
+        return run
+
+    for index in item_indexes(benchmark, threshold, items_per_index):
+        documents = map_batches(documents, search(index), documents.schema)
+    return documents
 
 
 def benchmark_leaks(spark, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ as a marker inside pieces; characters without a piece become byte pieces. Decodi
 
 from __future__ import annotations
 
+import os
 import re
 from dataclasses import dataclass
 
@@ -203,7 +204,7 @@ def encode_documents(documents: DataFrame, v: Vocabulary) -> DataFrame:
     """doc_id, n_pieces, piece_ids of every whole text, and ``exact``: whether decoding them gives the text back.
     Null and empty texts have no pieces. Repeated rows are encoded each, other columns are ignored."""
     def run(batches):
-        for batch in slices(batches, max_bytes=1 << 19):
+        for batch in slices(batches):
             source = texts(batch)
             ids, counts = encode_texts(source, v)
             exact = [a == b for a, b in zip(source, decode_texts(ids, counts, v), strict=True)]
@@ -213,3 +214,9 @@ def encode_documents(documents: DataFrame, v: Vocabulary) -> DataFrame:
 
     return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), run,
                        "doc_id long, n_pieces long, piece_ids array<int>, exact boolean")
+
+
+def document_pieces(spark, tables_dir: str) -> DataFrame:
+    """The pieces of every document, with the vocabulary that TOKENIZER_DIR holds."""
+    v = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), v)

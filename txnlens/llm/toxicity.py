@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from txnlens.llm.batches import map_batches, slices, texts
 from txnlens.llm.samples import fold, labelled_texts
@@ -210,7 +211,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             yield batch.append_column("toxicity", pa.array(score_texts(texts(batch), model)))
 
     rest = documents.drop("toxicity")
-    schema = rest.schema.add("toxicity", "double")
+    schema = StructType([*rest.schema.fields, StructField("toxicity", DoubleType())])
     return map_batches(rest, run, schema)
 
 
