@@ -20,20 +20,12 @@ def fingerprint(texts: DataFrame, keys: list[str], text: str = "text") -> DataFr
     fingerprint is set when it got more than half of all votes. Equal texts have equal fingerprints. A null, empty or
     blank text has 0. Votes are summed where the rows are, so a long text or a frequent key moves only sums."""
     term = F.explode_outer(F.split(F.coalesce(F.col(text), F.lit("")), " ")).alias("term")
-    voted = (texts.select(*keys, term)
-             .select(*keys, F.xxhash64("term").alias("hash"), F.octet_length("term").cast("long").alias("weight")))
-    sums = [F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(PAIR)) * F.col("weight")).alias(f"votes{k}")
-            for k in range(32)]
-    votes = voted.groupBy(*keys).agg(F.sum("weight").alias("all"), *sums)
-
-    def bit(votes_for: Column, k: int) -> Column:
-        return F.when(votes_for * 2 > F.col("all"), F.lit(1 << k if k < 63 else -(1 << 63))).otherwise(F.lit(0))
-
-    out = F.lit(0).cast("long")
-    for k in range(32):
-        out = out.bitwiseOR(bit(F.col(f"votes{k}").bitwiseAND(F.lit((1 << 32) - 1)), k))
-        out = out.bitwiseOR(bit(F.shiftrightunsigned(f"votes{k}", 32), k + 32))
-    return votes.select(*keys, out.alias("fingerprint"))
+    voted = texts.select(*keys, term).select(*keys, F.xxhash64("term").alias("hash"), F.octet_length("term").cast("long").alias("weight"))
+    sums = [F.expr(f"sum((shiftrightunsigned(hash, {k}) & {PAIR}L) * weight)").alias(f"votes{k}") for k in range(32)]
+    votes = voted.groupBy(*keys).agg(F.sum("weight").alias("all_votes"), *sums)
+    low = [f"if((votes{k} & {(1 << 32) - 1}L) * 2 > all_votes, shiftleft(1L, {k}), 0L)" for k in range(32)]
+    high = [f"if(shiftrightunsigned(votes{k}, 32) * 2 > all_votes, shiftleft(1L, {k + 32}), 0L)" for k in range(32)]
+    return votes.select(*keys, F.expr(" | ".join(low + high)).alias("fingerprint"))
 
 
 def distance(a: Column, b: Column) -> Column:
