@@ -70,19 +70,18 @@ def bitmap(values: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little").view(np.uint64)
 
 
-def similar(a: np.ndarray, b: np.ndarray, a_bits: np.ndarray, b_bits: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets overlap by ``percent`` of their union. Each bit in which the bitmaps differ stands for a
-    member that only one set has, which bounds the overlap before the sets are intersected."""
+def most_common(a_size: int, b_size: int, a_bits: np.ndarray, b_bits: np.ndarray) -> int:
+    """An upper bound of the overlap of two sets. Each bit in which their bitmaps differ stands for a member that only
+    one set has; the wider bitmap is folded to the width of the other first."""
     while len(a_bits) > len(b_bits):
         a_bits = a_bits[:len(a_bits) // 2] | a_bits[len(a_bits) // 2:]
     while len(b_bits) > len(a_bits):
         b_bits = b_bits[:len(b_bits) // 2] | b_bits[len(b_bits) // 2:]
-    both = len(a) + len(b)
-    most = (both - int(np.bitwise_count(a_bits ^ b_bits).sum())) // 2
-    if 100 * most < percent * (both - most):
-        return False
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * common >= percent * (both - common)
+    return (a_size + b_size - int(np.bitwise_count(a_bits ^ b_bits).sum())) // 2
+
+
+def reaches(common: int, a_size: int, b_size: int, percent: int) -> bool:
+    return 100 * common >= percent * (a_size + b_size - common)
 
 
 def _written(frame: DataFrame, name: str) -> DataFrame:
@@ -105,7 +104,7 @@ def common_shingles(documents: DataFrame, sample_rows: int, least: int = 3) -> n
 
 
 def _signatures(documents: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """doc_id, n, set_id and keys: the runs of which similar sets share at least one."""
+    """doc_id, n, set_id, bits and keys: the runs of which similar sets share at least one."""
     def run(batches):
         for batch in slices(batches):
             sets, keys = shingle_sets(texts(batch)), []
@@ -116,43 +115,58 @@ def _signatures(documents: DataFrame, common: np.ndarray, percent: int) -> DataF
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(v) for v in sets], pa.int64()),
                  pa.array([hashlib.blake2b(v.tobytes(), digest_size=16).digest() for v in sets], pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n", "set_id", "keys"])
-
-    return map_batches(documents, run, "doc_id long, n long, set_id binary, keys array<long>")
+                 pa.array([bitmap(v).tobytes() for v in sets], pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "n", "set_id", "bits", "keys"])
 
+    return map_batches(documents, run, "doc_id long, n long, set_id binary, bits binary, keys array<long>")
 
-def _members(documents: DataFrame) -> DataFrame:
-    """doc_id and the members of its set with their bitmap."""
-    def run(batches):
-        for batch in slices(batches):
-            sets = shingle_sets(texts(batch))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([v.tobytes() for v in sets], pa.binary()),
-                 pa.array([bitmap(v).tobytes() for v in sets], pa.binary())], names=["doc_id", "members", "bits"])
 
-    return map_batches(documents, run, "doc_id long, members binary, bits binary")
+def _sized(frame: DataFrame, most_rows: int) -> DataFrame:
+    """A table of a few numbers per row, checkpointed, and marked for broadcast if it has at most ``most_rows``."""
+    frame = frame.checkpoint()
+    return F.broadcast(frame) if frame.count() <= most_rows else frame
 
 
-def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar."""
+def _possible(pairs: DataFrame, signed: DataFrame, percent: int, broadcast_rows: int) -> DataFrame:
+    """The pairs (a, b) whose bitmaps admit the similarity."""
     def run(batches):
-        view = lambda column: [np.frombuffer(x.as_buffer(), np.uint64) for x in column]
         for batch in batches:
-            columns = [view(batch.column(c)) for c in ("a_members", "b_members", "a_bits", "b_bits")]
-            keep = pa.array([similar(*row, percent) for row in zip(*columns, strict=True)], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
-
-    side = lambda s: members.select(F.col("doc_id").alias(s), F.col("members").alias(f"{s}_members"), F.col("bits").alias(f"{s}_bits"))
-    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), run, "a long, b long")
-
-
-def similar_documents(documents: DataFrame, percent: int = 80, sample_rows: int = 8000, broadcast_rows: int = 2_000_000) -> DataFrame:
+            bits = [[np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()] for c in ("a_bits", "b_bits")]
+            sizes = [batch.column(c).to_pylist() for c in ("a_n", "b_n")]
+            keep = [reaches(most_common(n, m, x, y), n, m, percent) for n, m, x, y in zip(*sizes, *bits, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    pairs = _sized(pairs, broadcast_rows)
+    side = lambda s: signed.select(F.col("doc_id").alias(s), F.col("n").alias(f"{s}_n"), F.col("bits").alias(f"{s}_bits")).join(pairs, s)
+    return map_batches(side("a").join(side("b"), ["a", "b"]), run, "a long, b long")
+
+
+def _verified(pairs: DataFrame, documents: DataFrame, percent: int, broadcast_rows: int, tile: int = 64) -> DataFrame:
+    """The pairs (a, b) that are similar. Partners of one b meet it in tiles of about ``tile`` texts, so each text is sent
+    once and a document with very many partners burdens no single task."""
+    def compare(table: pa.Table) -> pa.Table:
+        heads = table["head"].to_pylist()
+        sets = [v for batch in table.select(["text"]).to_batches() for part in slices([batch]) for v in shingle_sets(texts(part))]
+        own = sets[heads.index(True)]
+        near = [not head and reaches(len(np.intersect1d(own, v, assume_unique=True)), len(own), len(v), percent)
+                for head, v in zip(heads, sets, strict=True)]
+        return table.filter(pa.array(near, pa.bool_())).select(["doc_id", "b"]).rename_columns(["a", "b"])
+
+    pairs = pairs.checkpoint()
+    tiles = pairs.groupBy("b").agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    placed = pairs.join(tiles, "b").select("a", "b", F.pmod(F.xxhash64("a"), "tiles").alias("tile"))
+    wanted = placed.select(F.col("a").alias("doc_id"), "b", "tile", F.lit(False).alias("head")).unionAll(
+        placed.select(F.col("b").alias("doc_id"), "b", "tile", F.lit(True)).distinct())
+    return documents.join(_sized(wanted, broadcast_rows), "doc_id").groupBy("b", "tile").applyInArrow(compare, "a long, b long")
+
+
+def similar_documents(documents: DataFrame, percent: int = 80, sample_rows: int = 2000, broadcast_rows: int = 2_000_000) -> DataFrame:
     """doc_id, n_shingles and component_id of every document: the size of its set, and the smallest doc_id that can be
     reached over links. Two documents link when the overlap of their sets is at least ``percent`` of their union.
 
     Null, empty and blank texts have no runs and link with nothing. doc_id must be unique; other columns are ignored.
-    The result is exact. Equal sets are compared once. Ids of documents to compare are broadcast up to
-    ``broadcast_rows`` (8 bytes each) and joined by a shuffle beyond."""
+    The result is exact. Equal sets are compared once. Tables of ids and keys are broadcast up to ``broadcast_rows`` (a
+    few numbers each) and joined by a shuffle beyond."""
     shared_dir(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     common = common_shingles(documents, sample_rows)
@@ -161,17 +175,18 @@ def similar_documents(documents: DataFrame, percent: int = 80, sample_rows: int
     owner = _written(owner, "jaccard-sets")
     # Each distinct set stands under its keys once, with its size band; sets that are similar lie in neighbouring bands.
     band = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent))).cast("int")
-    firsts = signed.join(owner.select(F.col("first").alias("doc_id")), "doc_id")
+    firsts = signed.join(_sized(owner.select(F.col("first").alias("doc_id")), broadcast_rows), "doc_id")
     entries = firsts.select("doc_id", "n", band.alias("band"), F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size")).filter("size > 1").drop("size")
-    shared = _written(entries.join(_written(shared, "jaccard-keys"), "key"), "jaccard-entries")
+    leaders = (firsts.select("doc_id", F.explode("keys").alias("key")).groupBy("key")
+               .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter("leader < last").drop("last"))
+    shared = _written(entries.join(_sized(leaders, broadcast_rows), "key"), "jaccard-entries")
     # First each set meets the member that leads most of its keys: this ties large groups of near copies together.
     chosen = (shared.filter("doc_id != leader").groupBy("doc_id", "leader").count().groupBy(F.col("doc_id").alias("a"))
-              .agg(F.max_by("leader", F.struct("count", "leader")).alias("b")).checkpoint())
-    wanted = shared.select("doc_id").distinct().checkpoint()
-    small = wanted.count() <= broadcast_rows
-    members = _written(_members(documents.join(F.broadcast(wanted) if small else wanted, "doc_id")), "jaccard-members")
-    links = _verified(chosen, members, percent).checkpoint()
+              .agg(F.max_by("leader", F.struct("count", "leader")).alias("b")))
+    def check(pairs):
+        return _verified(_possible(pairs, signed, percent, broadcast_rows), documents, percent, broadcast_rows).checkpoint()
+
+    links = check(chosen)
     # Then all remaining pairs under a key: those of sets that are not tied together yet, in tiles of similar size.
     tied = connected_components(links).withColumnRenamed("id", "doc_id")
     placed = (shared.join(tied, "doc_id", "left").select("key", "doc_id", "n", "band", F.coalesce("component", "doc_id").alias("tie")))
@@ -184,7 +199,7 @@ def similar_documents(documents: DataFrame, percent: int = 80, sample_rows: int
             & (F.least("a_n", "n") * 100 >= F.greatest("a_n", "n") * percent))
     rest = (strays.join(open_, ["key", "band"]).filter(near)
             .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
-    links = links.unionAll(_verified(rest, members, percent))
+    links = links.unionAll(check(rest))
     reached = connected_components(links)
     classes = owner.join(reached.withColumnRenamed("id", "first"), "first", "left").select(
         "set_id", F.coalesce("component", "first").alias("component"))
