@@ -90,17 +90,18 @@ def _written(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def common_shingles(documents: DataFrame, sample_rows: int, least: int = 3) -> np.ndarray:
-    """Shingles that at least ``least`` documents of a bounded sample hold. They come last in the order of keys, as a
-    line or passage that many documents share says little. The sample only affects speed, never the result."""
+def common_shingles(documents: DataFrame, share: int, most: int) -> np.ndarray:
+    """Shingles that several documents of a sample hold, one in ``share`` of all; at most the ``most`` most frequent. They
+    come last in the order of keys, as a line or passage that many documents share says little. What the sample finds
+    only affects speed, never the result."""
     def run(batches):
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingle_sets(texts(batch))).view(np.int64))], names=["shingle"])
 
-    share = min(1.0, sample_rows / max(1, documents.count()))
-    sample = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).select("text")
-    counts = map_batches(sample, run, "shingle long").groupBy("shingle").count().filter(F.col("count") >= least)
-    return np.sort(counts.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+    sample = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text")
+    counts = map_batches(sample, run, "shingle long").groupBy("shingle").count().filter("count > 1")
+    found = counts.orderBy(F.desc("count"), "shingle").limit(most).select("shingle").toArrow()["shingle"]
+    return np.sort(found.to_numpy().view(np.uint64))
 
 
 def _signatures(documents: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
@@ -160,7 +161,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, percent: int, broadcast_ro
     return documents.join(_sized(wanted, broadcast_rows), "doc_id").groupBy("b", "tile").applyInArrow(compare, "a long, b long")
 
 
-def similar_documents(documents: DataFrame, percent: int = 80, sample_rows: int = 2000, broadcast_rows: int = 2_000_000) -> DataFrame:
+def similar_documents(documents: DataFrame, percent: int = 80, sample_share: int = 32, most_common_keys: int = 4_000_000, broadcast_rows: int = 2_000_000) -> DataFrame:
     """doc_id, n_shingles and component_id of every document: the size of its set, and the smallest doc_id that can be
     reached over links. Two documents link when the overlap of their sets is at least ``percent`` of their union.
 
@@ -169,7 +170,7 @@ def similar_documents(documents: DataFrame, percent: int = 80, sample_rows: int
     few numbers each) and joined by a shuffle beyond."""
     shared_dir(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    common = common_shingles(documents, sample_rows)
+    common = common_shingles(documents, sample_share, most_common_keys)
     signed = _written(_signatures(documents, common, percent), "jaccard-signatures")
     owner = signed.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     owner = _written(owner, "jaccard-sets")
@@ -180,24 +181,28 @@ def similar_documents(documents: DataFrame, percent: int = 80, sample_rows: int
     leaders = (firsts.select("doc_id", F.explode("keys").alias("key")).groupBy("key")
                .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter("leader < last").drop("last"))
     shared = _written(entries.join(_sized(leaders, broadcast_rows), "key"), "jaccard-entries")
-    # First each set meets the member that leads most of its keys: this ties large groups of near copies together.
-    chosen = (shared.filter("doc_id != leader").groupBy("doc_id", "leader").count().groupBy(F.col("doc_id").alias("a"))
-              .agg(F.max_by("leader", F.struct("count", "leader")).alias("b")))
+
     def check(pairs):
         return _verified(_possible(pairs, signed, percent, broadcast_rows), documents, percent, broadcast_rows).checkpoint()
 
-    links = check(chosen)
+    # First each set meets the document that leads most of its keys, once the smallest and once the largest doc_id under
+    # a key. This ties large groups of near copies together, so that their pairs need not be listed.
+    open_, links = shared.select("key", "doc_id", "n", "band", F.col("doc_id").alias("tie"), F.col("leader").alias("main"), "leader"), None
+    for _ in range(2):
+        chosen = (open_.filter("doc_id != leader").groupBy("doc_id", "leader").count().groupBy(F.col("doc_id").alias("a"))
+                  .agg(F.max_by("leader", F.struct("count", "leader")).alias("b")))
+        links = check(chosen) if links is None else links.unionAll(check(chosen))
+        tied = connected_components(links).withColumnRenamed("id", "doc_id")
+        placed = shared.join(tied, "doc_id", "left").select("key", "doc_id", "n", "band", F.coalesce("component", "doc_id").alias("tie"))
+        heads = placed.groupBy("key").agg(F.min("tie").alias("main"), F.max("tie").alias("other"), F.max("doc_id").alias("leader"))
+        open_ = placed.join(_sized(heads.filter("main != other").drop("other"), broadcast_rows), "key").checkpoint()
     # Then all remaining pairs under a key: those of sets that are not tied together yet, in tiles of similar size.
-    tied = connected_components(links).withColumnRenamed("id", "doc_id")
-    placed = (shared.join(tied, "doc_id", "left").select("key", "doc_id", "n", "band", F.coalesce("component", "doc_id").alias("tie")))
-    split = placed.groupBy("key").agg(F.min("tie").alias("main"), F.max("tie").alias("other")).filter("main != other").select("key", "main")
-    open_ = placed.join(split.checkpoint(), "key").checkpoint()
     strays = open_.filter("tie != main").select(
         "key", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("tie").alias("a_tie"),
         F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
     near = ((F.col("a_tie") != F.col("tie")) & ((F.col("tie") == F.col("main")) | (F.col("a") < F.col("doc_id")))
             & (F.least("a_n", "n") * 100 >= F.greatest("a_n", "n") * percent))
-    rest = (strays.join(open_, ["key", "band"]).filter(near)
+    rest = (strays.join(open_.drop("leader"), ["key", "band"]).filter(near)
             .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
     links = links.unionAll(check(rest))
     reached = connected_components(links)
