@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from txnlens.session import ship_package
 
@@ -51,3 +52,10 @@ def map_batches(frame: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` with this package made importable in the Python workers of every executor."""
     ship_package(frame.sparkSession)
     return frame.mapInArrow(function, schema)
+
+
+def sized(frame: DataFrame, numbers: Column, most: int = 4_000_000) -> DataFrame:
+    """The frame, checkpointed, and marked for broadcast if the ``numbers`` that its rows hold add up to at most ``most``
+    (8 bytes each); a larger one is left to a shuffle join."""
+    frame = frame.checkpoint()
+    return F.broadcast(frame) if (frame.agg(F.sum(numbers)).first()[0] or 0) <= most else frame

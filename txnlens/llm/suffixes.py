@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlens.llm.batches import map_batches, ragged, slices
+from txnlens.llm.batches import map_batches, ragged, sized, slices
 from txnlens.session import ship_package, shared_dir
 
 GRAM = 16
@@ -154,7 +154,8 @@ def _shared_anchors(texts: DataFrame, length: int, parts: int) -> DataFrame:
 def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     """doc_id, spans: the byte ranges (start, stop) of each document's UTF-8 text that are covered by strings of
     ``length`` bytes which also start in a document with a smaller doc_id. Ranges may touch or overlap; documents
-    without any are left out. doc_id must be unique; null texts are empty and have none."""
+    without any are left out. doc_id must be unique; null texts are empty and have none. A result of bounded size is
+    marked for broadcast, which spares the texts a shuffle when it is joined to them."""
     if length < 2 * GRAM:
         raise ValueError(f"strings need at least {2 * GRAM} bytes")
     spark = documents.sparkSession
@@ -172,7 +173,7 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     parts = max(512, size >> 24)
     shared = (_shared_anchors(texts.select(F.xxhash64("text").alias("text_key"), "text"), length, parts)
               .groupBy("text_key").agg(F.collect_set("gram").alias("grams")))
-    wanted = shared.join(firsts.select("text_key", F.col("first").alias("doc_id")), "text_key").select("doc_id", "grams").checkpoint()
+    wanted = shared.join(firsts.select("text_key", F.col("first").alias("doc_id")), "text_key").select("doc_id", "grams")
 
     def settle(doc, start, flat, at, size):
         """Split fragments into repeated spans and those with strings that no smaller document here has. A fragment is
@@ -234,9 +235,10 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
         return pa.table({c: np.concatenate([done[c].to_numpy(), s]) for c, s in zip(("doc_id", "start", "stop"), spans, strict=True)})
 
     names = ["part", "doc_id", "start", "stop", "piece"]
-    found = map_batches(texts.join(wanted, "doc_id"), fragments, "part long, doc_id long, start long, stop long, piece binary")
+    found = map_batches(texts.join(sized(wanted, F.size("grams") + 1), "doc_id"), fragments, "part long, doc_id long, start long, stop long, piece binary")
     spans = found.groupBy("part").applyInArrow(finish, SPANS).unionByName(copies)
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    return sized(spans, 2 * F.size("spans") + 1)
 
 
 def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
