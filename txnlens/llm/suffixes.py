@@ -2,7 +2,7 @@
 
 A passage is repeated when a string of ``length`` bytes also starts in a document with a smaller doc_id. In every such
 string the smallest hashed q-gram is an anchor, the same one wherever the string stands, so only about one byte in
-eighteen needs to be compared across documents. Anchors that several texts share lead to the stretches that can repeat.
+fourteen needs to be compared across documents. Anchors that several texts share lead to the stretches that can repeat.
 Their suffixes start in q-gram buckets; each bucket is refined by sorting on the buckets found at later offsets, until
 it holds equal strings. This happens within each task first: of strings that a task has seen before, none is sent on.
 """
@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlens.llm.batches import map_batches, ragged, sized, slices
+from txnlens.llm.batches import map_batches, ragged, slices
 from txnlens.session import ship_package, shared_dir
 
-GRAM = 16
+GRAM = 24  # long enough that few unrelated texts share one by chance
 PLACE = np.uint64((1 << 31) - 1)  # low bits of an anchor's rank hold its place
 SPANS = "doc_id long, start long, stop long"
 HELD_BYTES = 1 << 23
@@ -28,9 +28,11 @@ HELD_BYTES = 1 << 23
 def gram_buckets(flat: np.ndarray) -> np.ndarray:
     """The bucket identifier of the q-gram at each byte (zeros follow the end)."""
     padded = np.concatenate([flat, np.zeros(GRAM, np.uint8)])
-    words = np.lib.stride_tricks.as_strided(padded, (len(flat) + 8, 8), (1, 1)).copy().view(np.uint64).ravel()
-    x = words[:len(flat)] * np.uint64(0x9E3779B97F4A7C15) ^ (words[8:] + np.uint64(0x632BE59BD9B4E019))
-    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    words = np.lib.stride_tricks.as_strided(padded, (len(flat) + GRAM - 8, 8), (1, 1)).copy().view(np.uint64).ravel()
+    x = words[:len(flat)]
+    for k in range(8, GRAM, 8):
+        x = x * np.uint64(0x9E3779B97F4A7C15) ^ (words[k:k + len(flat)] + np.uint64(0x632BE59BD9B4E019))
+        x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ x >> np.uint64(29)
 
 
@@ -115,7 +117,7 @@ def _shared_anchors(texts: DataFrame, length: int, parts: int) -> DataFrame:
         part = (grams >> np.uint64(32)) % np.uint64(parts)
         columns = []
         for chosen in (new, several):
-            order = np.flatnonzero(chosen)[np.argsort(part[chosen], kind="stable")]
+            order = np.flatnonzero(chosen)[np.lexsort((keys[chosen], part[chosen]))]  # runs of one key compress well
             edges = np.searchsorted(part[order], np.arange(parts + 1))
             columns += [[values[order[a:b]].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)] for values in (grams, keys)]
         return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *[pa.array(c, pa.binary()) for c in columns]],
@@ -154,8 +156,7 @@ def _shared_anchors(texts: DataFrame, length: int, parts: int) -> DataFrame:
 def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     """doc_id, spans: the byte ranges (start, stop) of each document's UTF-8 text that are covered by strings of
     ``length`` bytes which also start in a document with a smaller doc_id. Ranges may touch or overlap; documents
-    without any are left out. doc_id must be unique; null texts are empty and have none. A result of bounded size is
-    marked for broadcast, which spares the texts a shuffle when it is joined to them."""
+    without any are left out. doc_id must be unique; null texts are empty and have none."""
     if length < 2 * GRAM:
         raise ValueError(f"strings need at least {2 * GRAM} bytes")
     spark = documents.sparkSession
@@ -170,7 +171,7 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     copies = (marks.join(firsts.filter("copies > 1").select("digest", "first"), "digest").filter("doc_id != first")
               .select("doc_id", F.lit(0).cast("long").alias("start"), F.col("n").alias("stop")))
     size = firsts.agg(F.sum("size")).first()[0] or 0
-    parts = max(512, size >> 24)
+    parts = max(64, size >> 24)
     shared = (_shared_anchors(texts.select(F.xxhash64("text").alias("text_key"), "text"), length, parts)
               .groupBy("text_key").agg(F.collect_set("gram").alias("grams")))
     wanted = shared.join(firsts.select("text_key", F.col("first").alias("doc_id")), "text_key").select("doc_id", "grams")
@@ -211,7 +212,7 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
             of = np.searchsorted(ends, place, side="right")
             lists = batch.column("grams")
             told = lists.flatten().to_numpy().view(np.uint64)
-            teller = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
+            teller = np.repeat(np.arange(batch.num_rows), lists.value_lengths().fill_null(0).to_numpy())
             salt = np.uint64(0xA0761D6478BD642F)
             keep = np.isin(buckets[place] ^ of.astype(np.uint64) * salt, told ^ teller.astype(np.uint64) * salt)
             place, first, last, of = place[keep], first[keep], last[keep], of[keep]
@@ -235,10 +236,10 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
         return pa.table({c: np.concatenate([done[c].to_numpy(), s]) for c, s in zip(("doc_id", "start", "stop"), spans, strict=True)})
 
     names = ["part", "doc_id", "start", "stop", "piece"]
-    found = map_batches(texts.join(sized(wanted, F.size("grams") + 1), "doc_id"), fragments, "part long, doc_id long, start long, stop long, piece binary")
+    # An outer join, so that a caller who joins the result to the same columns in the same way shares this shuffle.
+    found = map_batches(documents.select("doc_id", "text").join(wanted.checkpoint(), "doc_id", "left"), fragments, "part long, doc_id long, start long, stop long, piece binary")
     spans = found.groupBy("part").applyInArrow(finish, SPANS).unionByName(copies)
-    spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    return sized(spans, 2 * F.size("spans") + 1)
+    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
 
 def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
