@@ -262,15 +262,16 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     def run(batches):
         for batch in slices(batches):
             raw = batch.column("text").cast(pa.binary()).to_pylist()
-            left = [None if t is None else _cut(t, s)[0].decode(errors="ignore") for t, s in zip(raw, batch.column("spans").to_pylist(), strict=True)]
+            left = [None if t is None else _cut(t, s)[0].decode(errors="ignore") for t, s in zip(raw, batch.column(added).to_pylist(), strict=True)]
             columns = {c: batch.column(c) for c in names} | {"text": pa.array(left, pa.string())}
             if "n_chars" in columns:
                 columns["n_chars"] = pa.array([None if t is None else len(t) for t in left], batch.column("n_chars").type)
             yield pa.RecordBatch.from_pydict(columns)
 
     names = documents.columns
-    spans = repeated_spans(documents, length).withColumnRenamed("doc_id", "span_doc_id")
-    joined = documents.join(spans, F.col("doc_id") == F.col("span_doc_id"), "left").drop("span_doc_id")
+    added = max(names, key=len) + "_spans"  # longer than any name, so it clashes with none
+    spans = repeated_spans(documents, length).select(F.col("doc_id").alias(added + "_of"), F.col("spans").alias(added))
+    joined = documents.join(spans, F.col("doc_id") == F.col(added + "_of"), "left").drop(added + "_of")
     return map_batches(joined, run, documents.schema)
 
 
