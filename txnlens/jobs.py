@@ -55,10 +55,12 @@ def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def txn_dedupe_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the log into a store keyed by transaction_id; rerunning adds nothing."""
+    """Merge the log into a store keyed by transaction_id. A rerun over the same files adds nothing; new or changed files
+    are merged, which adds the transactions that the store lacks."""
     store = KeyedStore(spark, _stable_dir(spark, "txn_store", tables_dir), "transaction_id", TXN_SCHEMA)
     raw = read_transactions(spark, tables_dir).withColumn("amount", F.nanvl("amount", F.lit(None).cast("double")))
-    store.merge_new(raw, "txn_log")
+    version = eda.input_fingerprint(spark, [table_path(tables_dir, "txn_log")], SETTINGS)
+    store.merge_new(raw, f"txn_log-{version}")
     return store.read()
 
 
@@ -351,22 +353,14 @@ def class_weights(spark, tables_dir):
     return sampling.class_weights(_txns(spark, tables_dir))
 
 
-_KMEANS_FITS: dict = {}
-
-
 def _kmeans(spark, tables_dir):
-    """Fitted k-means models per k for one input, memoised in this session (models are small)."""
+    """Fitted k-means models per k for one input."""
     s = SETTINGS
-    key = (id(spark.sparkContext), tables_dir, s.min_clusters, s.max_clusters, s.kmeans_starts, s.seed)
-    if key not in _KMEANS_FITS:
-        txns = _txns(spark, tables_dir)
-        vectors = models.clustering_vectors(txns).persist()
-        try:
-            _KMEANS_FITS[key] = models.kmeans_models(vectors, models._ks(vectors, s.min_clusters, s.max_clusters),
-                                                     s.kmeans_starts, s.seed)
-        finally:
-            vectors.unpersist()
-    return _KMEANS_FITS[key]
+    vectors = models.clustering_vectors(_txns(spark, tables_dir)).persist()
+    try:
+        return models.kmeans_models(vectors, models._ks(vectors, s.min_clusters, s.max_clusters), s.kmeans_starts, s.seed)
+    finally:
+        vectors.unpersist()
 
 
 def kmeans_sweep(spark, tables_dir):
@@ -399,7 +393,7 @@ def factor_contributions(spark, tables_dir):
 
 
 def daily_trend(spark, tables_dir):
-    return scoring.daily_trend(_txns(spark, tables_dir))
+    return scoring.daily_trend(read_transactions(spark, tables_dir))
 
 
 def fraud_by_category(spark, tables_dir):
@@ -407,7 +401,7 @@ def fraud_by_category(spark, tables_dir):
 
 
 def recent_alerts(spark, tables_dir):
-    return scoring.recent_alerts(_txns(spark, tables_dir))
+    return scoring.recent_alerts(read_transactions(spark, tables_dir))
 
 
 def evaluation_metrics(spark, tables_dir):

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from txnlens.config import LEAKY_COLUMNS, MODEL_FEATURES, ProfileSettings
 from txnlens.operators import (association, categorical, models, numeric, profile, rules, temporal)
+from txnlens.operators.rules import PRIORITY_ORDER
 
 SECTIONS = ("load", "metadata", "quality", "numeric", "categorical", "temporal", "correlation", "importance",
             "pca", "clustering", "statistical_tests", "readiness", "recommendations")
@@ -97,7 +98,6 @@ def full_analysis(spark: SparkSession, profile_df: DataFrame, checkpoint_root: s
     """Run (or resume) the thirteen sections; returns section -> table name -> saved DataFrame.
 
     ``stop_after`` ends the run after the named section (as a stop would)."""
-    settings.validate()
     ck = SectionCheckpoints(spark, checkpoint_root)
     data = profile_df.persist(StorageLevel.MEMORY_AND_DISK)
     results: dict[str, dict[str, DataFrame]] = {}
@@ -178,10 +178,9 @@ def sections_table(spark: SparkSession, results: dict[str, dict[str, DataFrame]]
 # Ranking applied when a saved table is presented (column, ascending).
 REPORT_ORDER = {"rf_importance": ("rank", True), "variance_rank": ("rank", True), "topn_values": ("rank", True),
                 "pearson_pairs": ("pair_no", True), "spearman_pairs": ("pair_no", True), "strong_pairs": ("ordinal", True),
-                "recommendations": ("n_by_priority", True), "pca_variance": ("component", True),
+                "pca_variance": ("component", True),
                 "kmeans_sweep": ("k", True), "silhouette": ("silhouette", False), "chi_square": ("chi2_statistic", False),
                 "numeric_summary": ("column_name", True), "calendar_distribution": ("n", False)}
-REPORT_LIMIT = {"rf_importance": 15, "variance_rank": 15, "head_sample": 10, "crosstab": 50}
 
 
 def report(spark: SparkSession, results: dict[str, dict[str, DataFrame]]) -> DataFrame:
@@ -193,6 +192,8 @@ def report(spark: SparkSession, results: dict[str, dict[str, DataFrame]]) -> Dat
         for name, df in results.get(section, {}).items():
             order_col, asc = REPORT_ORDER.get(name, (df.columns[0], True))
             order = F.col(order_col).asc_nulls_last() if asc else F.col(order_col).desc_nulls_last()
+            if name == "recommendations":  # most urgent first
+                order = F.array_position(F.array(*map(F.lit, PRIORITY_ORDER)), F.col("priority"))
             w = Window.orderBy(order, *[F.col(c) for c in df.columns if c != order_col and
                                         not isinstance(df.schema[c].dataType, (T.ArrayType, T.MapType))][:1])
             rest = df.columns[1:]
@@ -200,8 +201,6 @@ def report(spark: SparkSession, results: dict[str, dict[str, DataFrame]]) -> Dat
                                F.lit(name).alias("table_name"), F.row_number().over(w).cast("int").alias("row_no"),
                                F.col(df.columns[0]).cast("string").alias("item"),
                                (F.to_json(F.struct(*rest)) if rest else F.lit("{}")).alias("detail"))
-            if name in REPORT_LIMIT:
-                ranked = ranked.where(F.col("row_no") <= REPORT_LIMIT[name])
             parts.append(ranked)
     if not parts:
         return spark.createDataFrame([], "section_no int, section string, table_name string, row_no int, item string, detail string")
