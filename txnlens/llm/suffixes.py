@@ -22,7 +22,7 @@ from txnlens.session import ship_package, shared_dir
 GRAM = 24  # long enough that few unrelated texts share one by chance
 PLACE = np.uint64((1 << 31) - 1)  # low bits of an anchor's rank hold its place
 SPANS = "doc_id long, start long, stop long"
-HELD_BYTES = 1 << 23
+HELD_BYTES = 3 << 22
 
 
 def gram_buckets(flat: np.ndarray) -> np.ndarray:
@@ -146,11 +146,12 @@ def _shared_anchors(texts: DataFrame, length: int, parts: int) -> DataFrame:
         begin = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
         size = np.diff(np.append(begin, len(grams)))
         several = np.repeat(keys[begin] != keys[begin + size - 1], size) if len(begin) else np.zeros(0, bool)
-        return pa.table({"text_key": np.concatenate([keys[several], join("known_keys")]).view(np.int64),
-                         "gram": np.concatenate([grams[several], join("known_grams")]).view(np.int64)})
+        # Half of a gram's bits tell it from the other anchors of its text; a mistake only costs some extra comparison.
+        shared = (np.concatenate([grams[several], join("known_grams")]) >> np.uint64(32)).astype(np.uint32)
+        return pa.table({"text_key": np.concatenate([keys[several], join("known_keys")]).view(np.int64), "gram": shared.view(np.int32)})
 
     rows = map_batches(texts, collect, "part int, grams binary, keys binary, known_grams binary, known_keys binary")
-    return rows.groupBy("part").applyInArrow(compare, "text_key long, gram long")
+    return rows.groupBy("part").applyInArrow(compare, "text_key long, gram int")
 
 
 def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -211,10 +212,10 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
             place, first, last = anchors(buckets, ends, length)
             of = np.searchsorted(ends, place, side="right")
             lists = batch.column("grams")
-            told = lists.flatten().to_numpy().view(np.uint64)
+            told = lists.flatten().to_numpy().view(np.uint32).astype(np.uint64)
             teller = np.repeat(np.arange(batch.num_rows), lists.value_lengths().fill_null(0).to_numpy())
-            salt = np.uint64(0xA0761D6478BD642F)
-            keep = np.isin(buckets[place] ^ of.astype(np.uint64) * salt, told ^ teller.astype(np.uint64) * salt)
+            row = np.uint64(32)
+            keep = np.isin(buckets[place] >> row | of.astype(np.uint64) << row, told | teller.astype(np.uint64) << row)
             place, first, last, of = place[keep], first[keep], last[keep], of[keep]
             n = last - first + length
             begins = np.append(0, ends)[of]
@@ -237,7 +238,7 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
 
     names = ["part", "doc_id", "start", "stop", "piece"]
     # An outer join, so that a caller who joins the result to the same columns in the same way shares this shuffle.
-    found = map_batches(documents.select("doc_id", "text").join(wanted.checkpoint(), "doc_id", "left"), fragments, "part long, doc_id long, start long, stop long, piece binary")
+    found = map_batches(documents.select("doc_id", "text").join(wanted, "doc_id", "left"), fragments, "part long, doc_id long, start long, stop long, piece binary")
     spans = found.groupBy("part").applyInArrow(finish, SPANS).unionByName(copies)
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
