@@ -174,10 +174,11 @@ def similar_documents(documents: DataFrame, percent: int = 80, sample_share: int
     signed = _written(_signatures(documents, common, percent), "jaccard-signatures")
     owner = signed.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     owner = _written(owner, "jaccard-sets")
-    # Each distinct set stands under its keys once, with its size band; sets that are similar lie in neighbouring bands.
-    band = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent))).cast("int")
+    # Each distinct set stands under its keys once, with its size band and the number of members from the key on.
+    band = lambda size: F.floor(2 * F.log(size) / F.log(F.lit(100 / percent))).cast("int")
     firsts = signed.join(_sized(owner.select(F.col("first").alias("doc_id")), broadcast_rows), "doc_id")
-    entries = firsts.select("doc_id", "n", band.alias("band"), F.explode("keys").alias("key"))
+    entries = firsts.select("doc_id", "n", band(F.col("n")).alias("band"), F.posexplode("keys").alias("place", "key")).withColumn(
+        "left", F.col("n") - F.col("place")).drop("place")
     leaders = (firsts.select("doc_id", F.explode("keys").alias("key")).groupBy("key")
                .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter("leader < last").drop("last"))
     shared = _written(entries.join(_sized(leaders, broadcast_rows), "key"), "jaccard-entries")
@@ -187,21 +188,25 @@ def similar_documents(documents: DataFrame, percent: int = 80, sample_share: int
 
     # First each set meets the document that leads most of its keys, once the smallest and once the largest doc_id under
     # a key. This ties large groups of near copies together, so that their pairs need not be listed.
-    open_, links = shared.select("key", "doc_id", "n", "band", F.col("doc_id").alias("tie"), F.col("leader").alias("main"), "leader"), None
+    open_, links = shared.select("key", "doc_id", "n", "band", "left", F.col("doc_id").alias("tie"), F.col("leader").alias("main"), "leader"), None
     for _ in range(2):
         chosen = (open_.filter("doc_id != leader").groupBy("doc_id", "leader").count().groupBy(F.col("doc_id").alias("a"))
                   .agg(F.max_by("leader", F.struct("count", "leader")).alias("b")))
         links = check(chosen) if links is None else links.unionAll(check(chosen))
         tied = connected_components(links).withColumnRenamed("id", "doc_id")
-        placed = shared.join(tied, "doc_id", "left").select("key", "doc_id", "n", "band", F.coalesce("component", "doc_id").alias("tie"))
+        placed = shared.join(tied, "doc_id", "left").select("key", "doc_id", "n", "band", "left", F.coalesce("component", "doc_id").alias("tie"))
         heads = placed.groupBy("key").agg(F.min("tie").alias("main"), F.max("tie").alias("other"), F.max("doc_id").alias("leader"))
         open_ = placed.join(_sized(heads.filter("main != other").drop("other"), broadcast_rows), "key").checkpoint()
-    # Then all remaining pairs under a key: those of sets that are not tied together yet, in tiles of similar size.
+    # Then all remaining pairs under a key: those of sets that are not tied together yet, in tiles of similar size. Similar
+    # sets are found under the first key that both have. Nothing before it is shared, so what is left from there on must
+    # reach the overlap; that also bounds the size of a partner.
+    sizes = [F.col("n") * (percent / 100 - 1e-6), F.least(F.col("n") * (100 / percent), F.col("left") * (1 + 100 / percent) - F.col("n")) + 1e-6]
     strays = open_.filter("tie != main").select(
-        "key", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("tie").alias("a_tie"),
-        F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
+        "key", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("left").alias("a_left"), F.col("tie").alias("a_tie"),
+        F.explode(F.sequence(*map(band, sizes))).alias("band"))
+    most = F.least("a_left", "left")
     near = ((F.col("a_tie") != F.col("tie")) & ((F.col("tie") == F.col("main")) | (F.col("a") < F.col("doc_id")))
-            & (F.least("a_n", "n") * 100 >= F.greatest("a_n", "n") * percent))
+            & (most * 100 >= (F.col("a_n") + F.col("n") - most) * percent))
     rest = (strays.join(open_.drop("leader"), ["key", "band"]).filter(near)
             .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
     links = links.unionAll(check(rest))
