@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.config import ProfileSettings
+from txnlens.config import FeatureSettings, ProfileSettings
 from txnlens.operators import (accounts, association, categorical, features, models, numeric, profile, reviews,
                                rules, sampling, scoring, temporal)
 from txnlens.plans import eda, feature_job
@@ -109,12 +109,23 @@ def feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_job.written_tables(spark, paths, feature_job.FEATURE_TABLES + feature_job.STATE_TABLES)
 
 
+def fit_scope_train_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature job without look-ahead: all that is learned comes from the training period."""
+    paths = feature_job.run_feature_job(spark, read_transactions(spark, tables_dir), new_output_dir(spark, "features"),
+                                        FeatureSettings(fit_scope="train"))
+    return feature_job.split_features(spark, paths)
+
+
 # -- profiling ------------------------------------------------------------------------------------
 
 def table_profile(spark, tables_dir):
     return profile.table_profile(profiling_input(spark, tables_dir))
 
 
+def table_bytes(spark, tables_dir):
+    return profile.table_bytes(profiling_input(spark, tables_dir))
+
+
 def column_profile(spark, tables_dir):
     return profile.column_profile(profiling_input(spark, tables_dir))
 
@@ -183,6 +194,15 @@ def chi_square(spark, tables_dir):
     return association.chi_square(profiling_input(spark, tables_dir))
 
 
+def significant_tests(spark, tables_dir):
+    return association.significant_tests(profiling_input(spark, tables_dir))[0]
+
+
+def significant_test_count(spark, tables_dir):
+    found, tested = association.significant_tests(profiling_input(spark, tables_dir))
+    return found.agg(F.lit(tested).alias("n_tests"), F.count("rank").cast("int").alias("n_significant"))
+
+
 def leak_free_columns(spark, tables_dir):
     return association.leak_free_columns(read_transactions(spark, tables_dir))
 
@@ -228,6 +248,10 @@ def hourly_fraud_rate(spark, tables_dir):
     return temporal.hourly_fraud_rate(_txns(spark, tables_dir))
 
 
+def hour_risk_bucket(spark, tables_dir):
+    return temporal.hour_risk_bucket(_txns(spark, tables_dir))
+
+
 def frame_validation(spark, tables_dir):
     return profile.frame_validation(read_transactions(spark, tables_dir))
 
@@ -251,6 +275,10 @@ def recommendations(spark, tables_dir):
     return rules.recommendations(spark, metrics, SETTINGS)
 
 
+def recommendation_counts(spark, tables_dir):
+    return rules.recommendation_counts(recommendations(spark, tables_dir))
+
+
 # -- features -------------------------------------------------------------------------------------
 
 def temporal_features(spark, tables_dir):
@@ -283,6 +311,10 @@ def freq_encode(spark, tables_dir):
     return features.apply_frequency(txns, maps)
 
 
+def identifier_frequency_range(spark, tables_dir):
+    return features.frequency_range(_txns(spark, tables_dir))
+
+
 def label_encode(spark, tables_dir):
     txns = _txns(spark, tables_dir)
     dorm = _dormancy(spark, tables_dir).select("transaction_id", "dormancy_bucket")
@@ -320,6 +352,10 @@ def standard_scale(spark, tables_dir):
     return features.standard_scale(_txns(spark, tables_dir))
 
 
+def mean_impute(spark, tables_dir):
+    return features.mean_impute(_txns(spark, tables_dir))
+
+
 def feature_matrix(spark, tables_dir):
     return features.feature_matrix(_txns(spark, tables_dir))
 
@@ -374,6 +410,12 @@ def silhouette(spark, tables_dir):
                              s.silhouette_sample, models=_kmeans(spark, tables_dir))
 
 
+def cluster_labels(spark, tables_dir):
+    s = SETTINGS
+    return models.cluster_labels(_txns(spark, tables_dir), _kmeans(spark, tables_dir), s.min_clusters, s.max_clusters,
+                                 s.kmeans_starts, s.seed, s.silhouette_sample)
+
+
 def cluster_sizes(spark, tables_dir):
     s = SETTINGS
     return models.cluster_sizes(_txns(spark, tables_dir), s.min_clusters, s.max_clusters, s.kmeans_starts, s.seed,

@@ -207,9 +207,9 @@ def with_weekend_text(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 def chi_square_pairs(df: DataFrame, candidates=CHI_SQUARE_CANDIDATES, max_cardinality: int = 20,
-                     max_tests: int = 10) -> list[tuple[str, str]]:
+                     max_tests: int | None = 10) -> list[tuple[str, str]]:
     """The tested pairs: candidates with 2..max_cardinality-1 distinct values, pairs i < j, first
-    ``max_tests``. Reads one small aggregate of distinct counts."""
+    ``max_tests`` (None: all). Reads one small aggregate of distinct counts."""
     derive = "is_weekend" in candidates and "is_weekend" not in df.columns and "timestamp" in df.columns
     table = with_weekend_text(df) if derive else df
     present = [c for c in candidates if c in table.columns]
@@ -276,3 +276,15 @@ def chi_square(df: DataFrame, pairs: list[tuple[str, str]] | None = None, signif
     if pos is not None:
         res = res.orderBy(pos[F.concat_ws("|", "variable1", "variable2")])
     return res
+
+
+def significant_tests(df: DataFrame, significance: float = 0.05) -> tuple[DataFrame, int]:
+    """The pairs of candidate columns that depend on each other significantly, strongest first, and the number of pairs
+    tested. All pairs are tested, not only the first few."""
+    from pyspark.sql import Window
+    pairs = chi_square_pairs(df, max_tests=None)
+    w = Window.orderBy(F.desc("chi2_statistic"), "variable1", "variable2")  # at most one row per tested pair
+    found = chi_square(df, pairs, significance).where("significant") if pairs else df.sparkSession.createDataFrame(
+        [], "variable1 string, variable2 string, chi2_statistic double, dof int, p_value double")
+    return found.select(F.row_number().over(w).cast("int").alias("rank"), "variable1", "variable2", "chi2_statistic", "dof",
+                        "p_value"), len(pairs)

@@ -87,6 +87,14 @@ def apply_frequency(txns: DataFrame, maps: DataFrame, columns: dict = FREQUENCY_
         for c, out in columns.items()])
 
 
+def frequency_range(txns: DataFrame, columns=tuple(FREQUENCY_COLUMNS)) -> DataFrame:
+    """Distinct values of each identifier column, and the smallest and largest frequency that a transaction gets for it.
+    A missing identifier has frequency 1."""
+    counts = unpivot_text(txns, list(columns)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    freq = F.when(F.col("value").isNull(), F.lit(1)).otherwise(F.col("n")).cast("long")
+    return counts.groupBy("column_name").agg(F.count("value").alias("n_values"), F.min(freq).alias("min_freq"), F.max(freq).alias("max_freq"))
+
+
 def label_maps(txns: DataFrame, columns) -> DataFrame:
     """Value-to-code map per column: code = 0-based position of the value's text (null as 'nan')
     among the column's distinct texts in code-point order. Distributed for any cardinality."""
@@ -198,6 +206,13 @@ def standard_scale(txns: DataFrame, columns=MODEL_FEATURES, key: str = "transact
     return apply_standard(table, standard_parameters(table, columns), columns, key)
 
 
+def mean_impute(txns: DataFrame, columns=MODEL_FEATURES, key: str = "transaction_id") -> DataFrame:
+    """The features with missing and infinite values replaced by the mean of the others."""
+    table = with_calendar(txns)
+    means = {r.column_name: r.mean for r in standard_parameters(table, columns).collect()}
+    return table.select(key, *[F.coalesce(finite_or_null(F.col(c)), F.lit(means[c]).cast("double")).alias(c) for c in columns])
+
+
 # -- the feature matrix ---------------------------------------------------------------------------
 
 def build_features(txns: DataFrame, fit: DataFrame | None = None, key: str = "transaction_id",

@@ -188,3 +188,17 @@ def frame_validation(df: DataFrame, raise_on_invalid: bool = True) -> DataFrame:
 def head_sample(df: DataFrame, n: int = 100, key: str = "transaction_id") -> DataFrame:
     """The ``n`` distinct rows first in key order (a top-k, evaluated with a partial sort per task)."""
     return df.dropDuplicates([key]).orderBy(key).limit(n)
+
+
+def table_bytes(df: DataFrame) -> DataFrame:
+    """Size of all values: a text has its UTF-8 bytes, a boolean 1, any other value 8, a missing one 0."""
+    clean = nan_as_null(df)
+
+    def size(field: T.StructField):
+        c = F.col(field.name)
+        width = {T.StringType: F.octet_length(c), T.BooleanType: F.lit(1)}.get(type(field.dataType), F.lit(8))
+        return F.when(c.isNotNull(), width).otherwise(0).cast("long")
+
+    total = F.coalesce(F.sum(sum(map(size, clean.schema.fields), F.lit(0))), F.lit(0))
+    return clean.agg(total.cast("long").alias("total_bytes"), F.count(F.lit(1)).alias("n")).select(
+        "total_bytes", (F.col("total_bytes") / 1048576).alias("total_mb"), F.try_divide("total_bytes", "n").alias("bytes_per_row"))

@@ -58,3 +58,12 @@ def hourly_fraud_rate(df: DataFrame, ts: str = "timestamp", label: str = "is_fra
         F.col("hour").cast("int"), "n", "n_fraud", (F.col("n_fraud") / F.col("n")).alias("fraud_rate"),
         F.col("hour").isin(*HIGH_RISK_HOURS).alias("is_high_risk_hour"),
         F.when(rate_all > 0, (F.col("n_fraud") / F.col("n")) / rate_all).alias("lift")).orderBy("hour")
+
+
+def hour_risk_bucket(df: DataFrame, ts: str = "timestamp", label: str = "is_fraud") -> DataFrame:
+    """Transactions and fraud rate per part of the UTC day; the night holds the high-risk hours."""
+    t = F.col(ts)
+    hour = cal.hour(t)
+    bucket = F.when(cal.is_high_risk_hour(t), "night").when(hour < 12, "morning").when(hour < 18, "day").otherwise("evening")
+    return df.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(label)).alias("n_fraud")).withColumn("fraud_rate", F.col("n_fraud") / F.col("n"))
