@@ -56,6 +56,15 @@ def test_repeats_of_an_empty_table(documents):
     assert suffixes.remove_repeats(documents.filter("doc_id < 0")).count() == 0
 
 
+def test_shingles_do_not_depend_on_other_texts():
+    text = prose(1, 40)
+    alone = jaccard.shingle_sets([text])[0]
+    for other in ("x" * 5000, "a" + " " * 5000 + "b"):
+        assert np.array_equal(jaccard.shingle_sets([text, other])[0], alone)
+        assert np.array_equal(jaccard.shingle_sets([other, text])[1], alone)
+    assert not np.array_equal(*jaccard.shingle_sets(["x" * 5000 + "a", "x" * 5000 + "b"]))
+
+
 def test_jaccard_classes_match_brute_force(documents, rows):
     sets = {}
     for doc_id, text, _, _ in rows:

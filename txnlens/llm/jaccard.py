@@ -22,6 +22,7 @@ RUN = 5
 _RANDOM = np.random.default_rng(20210406)
 BY_PLACE = _RANDOM.integers(1, 1 << 63, 4096, np.uint64) | np.uint64(1)
 BY_PAGE = _RANDOM.integers(1, 1 << 63, 4096, np.uint64) | np.uint64(1)
+BY_PAGE[0] = 1  # the first page goes without a factor, so a word's hash never depends on the words beside it
 BY_WORD = _RANDOM.integers(1, 1 << 63, RUN + 1, np.uint64) | np.uint64(1)
 
 
