@@ -177,6 +177,17 @@ def test_leaks_are_found_and_confirmed(spark):
     assert {r.doc_id for r in decontaminate.without_leaks(documents, benchmark).collect()} == {2, 3, 4, 5}
 
 
+def test_leak_scores_do_not_depend_on_the_number_of_indexes(spark):
+    items = [(k, prose(500 + k, 20 + k)) for k in range(30)]
+    altered = [(k, " ".join("changed" if n % 9 == 4 else w for n, w in enumerate(text.split()))) for k, text in items]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    documents = spark.createDataFrame(altered, "doc_id long, text string")
+    one, several = ({(r.doc_id, r.item_id): r.score for r in decontaminate.find_leaks(documents, benchmark, items_per_index=n).collect()}
+                    for n in (20000, 7))
+    assert len(one) >= 30 and max(one.values()) < 1
+    assert several == pytest.approx(one)
+
+
 def test_index_search_matches_full_scoring():
     items = [(k, prose(k % 170, 12)) for k in range(200)]
     index = decontaminate.ItemIndex(items, 0.3)

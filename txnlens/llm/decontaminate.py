@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 from functools import reduce
 from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.llm.batches import map_batches, ragged, slices, texts
+from txnlens.session import shared_dir
 
 WORD = re.compile(r"\w+")
 RESULT = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
@@ -58,19 +60,28 @@ class Cursor:
         return self.postings.peaks[k], items[min((k + 1) * Postings.BLOCK, len(items)) - 1]
 
 
+class Totals(NamedTuple):
+    """What scores need to know of all items with words, also of those in other indexes."""
+
+    items: int
+    mean: float
+    longest: int
+    held: dict[str, int]  # the number of items that hold a word
+
+
 class ItemIndex:
     """BM25 over test items. A score is the share of what the item's own text would score against it, so that one
-    threshold suits short and long items."""
+    threshold suits short and long items. An index of a part of the items takes the ``totals`` of all."""
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple[int, str]], threshold: float, k1: float = 1.2, b: float = 0.75, totals: Totals | None = None):
         self.threshold = threshold
         self.items = [(i, words) for i, text in items if (words := WORD.findall(text.lower()))]
-        self.longest = max((len(words) for _, words in self.items), default=1)
-        held = Counter(w for _, words in self.items for w in set(words))
-        mean = sum(len(words) for _, words in self.items) / max(1, len(self.items))
+        count, mean, self.longest, held = totals or Totals(
+            len(self.items), sum(len(words) for _, words in self.items) / max(1, len(self.items)),
+            max((len(words) for _, words in self.items), default=1), Counter(w for _, words in self.items for w in set(words)))
         lists, telling, self.rest = defaultdict(list), defaultdict(list), []
         for number, (_, words) in enumerate(self.items):
-            part = {w: log(1 + (len(self.items) - held[w] + 0.5) / (held[w] + 0.5)) * n * (k1 + 1)
+            part = {w: log(1 + (count - held[w] + 0.5) / (held[w] + 0.5)) * n * (k1 + 1)
                     / (n + k1 * (1 - b + b * len(words) / mean)) for w, n in Counter(words).items()}
             full, rest = sum(part.values()), 0.0
             for w in sorted(part, key=lambda w: (part[w], w)):
@@ -171,14 +182,32 @@ def _matches(batch: list[str], index: ItemIndex, least_overlap: float) -> dict[t
 
 
 def item_indexes(benchmark: DataFrame, threshold: float, items_per_index: int) -> list[ItemIndex]:
-    """Indexes over all items with a text; each holds about ``items_per_index``, which bounds what a task is sent."""
+    """Indexes over all items with a text; each holds about ``items_per_index``, which bounds what a task is sent. Scores
+    are the same however many indexes there are."""
+    def split(batches):
+        for batch in slices(batches):
+            words = [WORD.findall(t.lower()) for t in texts(batch)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("item_id"), batch.column("text"), pa.array(map(len, words), pa.int64()),
+                 pa.array([sorted(set(w)) for w in words], pa.list_(pa.string()))], names=["item_id", "text", "n", "words"])
+
+    def index(block: DataFrame, totals: Totals | None = None) -> ItemIndex:
+        rows = sorted(map(tuple, block.select("item_id", "text").collect()), key=lambda x: (x[0] is None, x))
+        return ItemIndex(rows, threshold, totals=totals)
+
     items = benchmark.select(F.col("item_id").cast("long"), "text").filter("text is not null")
-    blocks = max(1, -(-items.count() // items_per_index))
-    out = []
-    for k in range(blocks):
-        block = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k) if blocks > 1 else items
-        out.append(ItemIndex(sorted(map(tuple, block.collect()), key=lambda x: (x[0] is None, x)), threshold))
-    return out
+    blocks = -(-items.count() // items_per_index)
+    if blocks <= 1:
+        return [index(items)]
+    shared_dir(benchmark.sparkSession)
+    items = (map_batches(items, split, "item_id long, text string, n long, words array<string>").filter("n > 0")
+             .withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).cast("int")).checkpoint())
+    count, mean, longest = items.agg(F.count("*"), F.avg("n"), F.max("n")).first()
+    held = (items.select("block", F.explode("words").alias("word")).groupBy("word")
+            .agg(F.count("*").alias("held"), F.collect_set("block").alias("blocks")).checkpoint())
+    return [index(items.filter(F.col("block") == k), Totals(
+        count, mean, longest or 1, dict(map(tuple, held.filter(F.array_contains("blocks", k)).select("word", "held").collect()))))
+        for k in range(blocks)]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6, least_overlap: float = 0.5,
