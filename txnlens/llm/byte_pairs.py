@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from txnlens.llm.batches import list_array, map_batches, slices, texts
 from txnlens.llm.token_counts import BREAK, SPLIT_PATTERN, read_ranks
 
-KEPT = 1_000_000  # states and pairs of tokens
-KEPT_PIECES = 400_000
+KEPT = 400_000  # states and pairs of tokens
+KEPT_PIECES = 150_000
 LONG_PIECE = 64
 PART_CHARS = 1 << 20
 
