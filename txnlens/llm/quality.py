@@ -19,6 +19,7 @@ from txnlens.llm.samples import fold, labelled_texts
 BITS = 16  # hash space of the vectors
 REPEAT = 0  # the vector shared by all word triples that the text has said before
 POWERS = np.cumprod(np.full(64, 0x5851F42D4C957F2D, np.uint64))
+SLICE_CHARS = 1 << 19
 VECTOR_RATE = 20.0  # each vector sees a small share of the gradient, as a text averages thousands of them
 
 
@@ -67,6 +68,18 @@ def features(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([chars, _mix(word), said])[order], np.bincount(owner, minlength=len(raw))
 
 
+def features_in_slices(sample: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``features`` of many texts. Work arrays take many times the text, so they are made for a few texts at a time."""
+    found, start, size = [features([])], 0, 0
+    for k, text in enumerate(sample, 1):
+        size += len(text)
+        if size >= SLICE_CHARS or k == len(sample):
+            found.append(features(sample[start:k]))
+            start, size = k, 0
+    ids, counts = zip(*found, strict=True)
+    return np.concatenate(ids), np.concatenate(counts)
+
+
 def train(sample: list[str], labels: list[int], dimensions: int = 8, epochs: int = 3, rate: float = 4.0,
           batch_rows: int = 32, seed: int = 0) -> QualityModel:
     """Fit vectors and softmax by stochastic gradient descent on the cross-entropy. Without texts of both classes
@@ -75,7 +88,7 @@ def train(sample: list[str], labels: list[int], dimensions: int = 8, epochs: int
     if len(np.unique(target)) < 2:
         share = np.clip(target.mean() if len(target) else 0.5, 0.01, 0.99)
         return QualityModel(np.zeros(1 << BITS, np.float32), float(np.log(share / (1 - share))))
-    ids, counts = features(sample)
+    ids, counts = features_in_slices(sample)
     starts = np.cumsum(counts) - counts
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1, 1, (1 << BITS, dimensions)).astype(np.float32) / dimensions
