@@ -271,8 +271,10 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
 
     names = documents.columns
     added = max(names, key=len) + "_spans"  # longer than any name, so it clashes with none
-    spans = repeated_spans(documents, length).select(F.col("doc_id").alias(added + "_of"), F.col("spans").alias(added))
-    joined = documents.join(spans, F.col("doc_id") == F.col(added + "_of"), "left").drop(added + "_of")
+    # Texts are joined just as in the search for spans, so both share one shuffle of them.
+    joined = documents.select("doc_id", "text").join(repeated_spans(documents, length).withColumnRenamed("spans", added), "doc_id", "left")
+    if len(names) > 2:
+        joined = joined.join(documents.drop("text").dropDuplicates(["doc_id"]), "doc_id", "left")
     return map_batches(joined, run, documents.schema)
 
 
