@@ -6,7 +6,9 @@ first, orders them by segment number, verifies the total length and undoes the c
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -69,23 +71,35 @@ def _records(page_id: int, url: str | None, html: str, digest: str, refers_to: i
                      [f"WARC-Segment-Origin-ID: <{name}>", f"WARC-Segment-Number: {k}", *last], part)
 
 
+def _member(record: str) -> bytes:
+    """A record as a gzip member without its last byte. That is the highest of the record's length, so 0 below 16 MB;
+    the text writer adds it as the end of the line."""
+    packed = gzip.compress(record.encode(), 1, mtime=0)
+    if packed[-1]:
+        raise ValueError("a record of 16 MB or more; use shorter segments")
+    return packed[:-1]
+
+
 def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, segment_chars: int = 32768,
                   chunk_chars: int = 4096, records_per_file: int = 2000) -> None:
-    """Write page_id, url, html as archive files below ``path``. Null html is an empty payload, a null url has no
+    """Write page_id, url, html as archive files below ``path``, each record compressed as a gzip member of its own. Null html is an empty payload, a null url has no
     target line, other columns are ignored; rows that repeat a page_id become records with the same identifier.
     A record of a page longer than ``segment_chars`` continues in further records."""
     def records(batches):
         for batch in slices(batches, "html"):
             rows = zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "digest", "refers_to")), strict=True)
-            out = [r for p, u, h, d, to in rows for r in _records(p, u, h or "", d, to, segment_chars, chunk_chars)]
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], names=["value"])
+            out = [_member(r + END) for p, u, h, d, to in rows for r in _records(p, u, h or "", d, to, segment_chars, chunk_chars)]
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
 
     links = revisits(pages, min_revisit_bytes).dropDuplicates(["page_id"])
-    (map_batches(pages.select("page_id", "url", "html").join(links, "page_id"), records, "value string")
-     .write.option("lineSep", END).option("maxRecordsPerFile", records_per_file).text(path))
+    (map_batches(pages.select("page_id", "url", "html").join(links, "page_id"), records, "value binary")
+     .select(F.col("value").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path))
 
 
 def _parse(content: bytes) -> Iterator[dict]:
+    """The records of an archive file, compressed or not."""
+    if content[:2] == b"\x1f\x8b":
+        content = gzip.GzipFile(fileobj=io.BytesIO(content)).read()
     at, end = 0, END.encode()
     while at < len(content):
         stop = content.index(end, at)
