@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.config import FeatureSettings, ProfileSettings
-from txnlens.operators import (accounts, association, categorical, features, models, numeric, profile, reviews,
+from txnlens.operators import (accounts, association, categorical, clusters, features, models, numeric, profile, reviews,
                                rules, sampling, scoring, temporal)
 from txnlens.plans import eda, feature_job
 from txnlens.session import new_output_dir, shared_dir
@@ -268,8 +268,8 @@ def model_readiness(spark, tables_dir):
 
 def recommendations(spark, tables_dir):
     data = profiling_input(spark, tables_dir)
-    p = association.pearson_pairs(data)
-    strong = association.strong_pairs(p, association.spearman_pairs(data))
+    pairs = association.pearson_pairs(data)
+    strong = association.strong_pairs(pairs, pairs.withColumnRenamed("pearson", "spearman"))  # only their number counts
     metrics = eda.recommendation_metrics(data, profile.quality_score(data), profile.null_rate_by_label(data),
                                          strong, profile.class_balance(data))
     return rules.recommendations(spark, metrics, SETTINGS)
@@ -389,37 +389,32 @@ def class_weights(spark, tables_dir):
     return sampling.class_weights(_txns(spark, tables_dir))
 
 
-def _kmeans(spark, tables_dir):
-    """Fitted k-means models per k for one input."""
+def _clusters(spark, tables_dir):
+    """Standardised transactions and the best k-means fit for each number of clusters."""
     s = SETTINGS
-    vectors = models.clustering_vectors(_txns(spark, tables_dir)).persist()
-    try:
-        return models.kmeans_models(vectors, models._ks(vectors, s.min_clusters, s.max_clusters), s.kmeans_starts, s.seed)
-    finally:
-        vectors.unpersist()
+    points = clusters.scaled_points(_txns(spark, tables_dir))
+    return points, clusters.fit_clusters(points, range(s.min_clusters, s.max_clusters), s.kmeans_starts, s.seed)
 
 
 def kmeans_sweep(spark, tables_dir):
-    fits = _kmeans(spark, tables_dir)
-    return spark.createDataFrame([(k, float(c)) for k, (_, c) in sorted(fits.items())], "k int, inertia double")
+    return clusters.inertias(spark, _clusters(spark, tables_dir)[1])
 
 
 def silhouette(spark, tables_dir):
-    s = SETTINGS
-    return models.silhouette(_txns(spark, tables_dir), s.min_clusters, s.max_clusters, s.kmeans_starts, s.seed,
-                             s.silhouette_sample, models=_kmeans(spark, tables_dir))
+    return clusters.silhouettes(*_clusters(spark, tables_dir), SETTINGS.silhouette_sample, SETTINGS.seed)
+
+
+def _best_clusters(spark, tables_dir):
+    points, fits = _clusters(spark, tables_dir)
+    return points, fits, clusters.best_k(clusters.silhouettes(points, fits, SETTINGS.silhouette_sample, SETTINGS.seed))
 
 
 def cluster_labels(spark, tables_dir):
-    s = SETTINGS
-    return models.cluster_labels(_txns(spark, tables_dir), _kmeans(spark, tables_dir), s.min_clusters, s.max_clusters,
-                                 s.kmeans_starts, s.seed, s.silhouette_sample)
+    return clusters.cluster_labels(*_best_clusters(spark, tables_dir))
 
 
 def cluster_sizes(spark, tables_dir):
-    s = SETTINGS
-    return models.cluster_sizes(_txns(spark, tables_dir), s.min_clusters, s.max_clusters, s.kmeans_starts, s.seed,
-                                s.silhouette_sample, models=_kmeans(spark, tables_dir))
+    return clusters.cluster_sizes(*_best_clusters(spark, tables_dir))
 
 
 # -- scoring and monitoring -----------------------------------------------------------------------

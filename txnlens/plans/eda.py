@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnlens.config import LEAKY_COLUMNS, MODEL_FEATURES, ProfileSettings
-from txnlens.operators import (association, categorical, models, numeric, profile, rules, temporal)
+from txnlens.operators import (association, categorical, clusters, models, numeric, profile, rules, temporal)
 from txnlens.operators.rules import PRIORITY_ORDER
 
 SECTIONS = ("load", "metadata", "quality", "numeric", "categorical", "temporal", "correlation", "importance",
@@ -134,16 +134,20 @@ def full_analysis(spark: SparkSession, profile_df: DataFrame, checkpoint_root: s
             has_positive = data.where(F.col("is_fraud")).limit(1).count() > 0 if "is_fraud" in data.columns else False
             if has_positive:
                 return {"rf_importance": models.rf_importance(data, seed=s.seed),
+                        "gbt_importance": models.gbt_importance(data, seed=s.seed),
+                        "mutual_info": association.mutual_info(data),
                         "leak_free_columns": association.leak_free_columns(data)}
             return {"variance_rank": association.variance_rank(data, limit=s.top_features),
                     "leak_free_columns": association.leak_free_columns(data)}
         if section == "pca":
-            return {"pca_variance": models.pca_variance(data, target=s.pca_variance_target)}
+            return {"pca_variance": models.pca_variance(data, target=s.pca_variance_target),
+                    "pca_projection": models.pca_projection(data)}
         if section == "clustering":
-            txns = data.dropDuplicates(["transaction_id"])
-            return {"kmeans_sweep": models.kmeans_sweep(txns, s.min_clusters, s.max_clusters, s.kmeans_starts, s.seed),
-                    "silhouette": models.silhouette(txns, s.min_clusters, s.max_clusters, s.kmeans_starts, s.seed,
-                                                    s.silhouette_sample)}
+            points = clusters.scaled_points(data.dropDuplicates(["transaction_id"])).persist(StorageLevel.MEMORY_AND_DISK)
+            fits = clusters.fit_clusters(points, range(s.min_clusters, s.max_clusters), s.kmeans_starts, s.seed)
+            scores = clusters.silhouettes(points, fits, s.silhouette_sample, s.seed)
+            return {"kmeans_sweep": clusters.inertias(spark, fits), "silhouette": scores,
+                    "cluster_sizes": clusters.cluster_sizes(points, fits, clusters.best_k(scores))}
         if section == "statistical_tests":
             pairs = association.chi_square_pairs(data, max_cardinality=s.max_chi_square_cardinality,
                                                  max_tests=s.max_chi_square_tests)
@@ -176,7 +180,8 @@ def sections_table(spark: SparkSession, results: dict[str, dict[str, DataFrame]]
 
 
 # Ranking applied when a saved table is presented (column, ascending).
-REPORT_ORDER = {"rf_importance": ("rank", True), "variance_rank": ("rank", True), "topn_values": ("rank", True),
+REPORT_ORDER = {"rf_importance": ("rank", True), "gbt_importance": ("rank", True),
+                "mutual_info": ("mutual_info", False), "variance_rank": ("rank", True), "topn_values": ("rank", True),
                 "pearson_pairs": ("pair_no", True), "spearman_pairs": ("pair_no", True), "strong_pairs": ("ordinal", True),
                 "pca_variance": ("component", True),
                 "kmeans_sweep": ("k", True), "silhouette": ("silhouette", False), "chi_square": ("chi2_statistic", False),

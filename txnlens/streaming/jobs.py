@@ -18,7 +18,7 @@ from txnlens.operators.rank import ordered_lag
 from txnlens.operators.reviews import normalise_action
 from txnlens.sources.feed import TYPED_COLUMNS, accepted_rows, parse_feed, rejected_rows
 from txnlens.sources.store import KeyedStore
-from txnlens.sources.tables import FEED_SCHEMA, REVIEW_SCHEMA, TXN_SCHEMA
+from txnlens.sources.tables import FEED_SCHEMA, REVIEW_SCHEMA, TXN_SCHEMA, table_path
 
 SCORE_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()), T.StructField("timestamp", T.TimestampType()),
@@ -30,9 +30,15 @@ SCORE_SCHEMA = T.StructType([
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
                 files_per_trigger: int = 1) -> DataFrame:
-    """A table folder read as a stream of Parquet files named ``name``.parquet, in file order."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(tables_dir))
+    """The table ``name``.parquet read as a stream, a file at a time: all files of the folder, those that arrive later
+    too, or the single file if the table is one."""
+    path = table_path(tables_dir, name)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):
