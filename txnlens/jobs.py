@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.config import FeatureSettings, ProfileSettings
-from txnlens.operators import (accounts, association, categorical, clusters, features, models, numeric, profile, reviews,
+from txnlens.operators import (accounts, association, categorical, clusters, features, habits, models, numeric, profile, reviews,
                                rules, sampling, scoring, temporal)
 from txnlens.plans import eda, feature_job
 from txnlens.session import new_output_dir, shared_dir
+from txnlens.sources import delimited
 from txnlens.sources import feed as feed_mod
 from txnlens.sources.store import KeyedStore
-from txnlens.sources.tables import (TXN_SCHEMA, REVIEW_SCHEMA, FEED_SCHEMA, distinct_transactions, drop_leaky,
+from txnlens.sources.tables import (TXN_SCHEMA, REVIEW_SCHEMA, FEED_SCHEMA, distinct_transactions, drop_leaky, nan_as_null,
                                     profiling_input, read_feed_text, read_reviews, read_transactions, table_path)
 from txnlens.streaming import jobs as streams
 
@@ -64,6 +65,19 @@ def txn_dedupe_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
+def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the log as delimited text and load it again. Any row that differs stops the job, so the export can replace
+    the table."""
+    log = nan_as_null(read_transactions(spark, tables_dir))
+    path = new_output_dir(spark, "delimited")
+    delimited.write_delimited(log, path)
+    loaded = delimited.read_delimited(spark, path, TXN_SCHEMA)
+    wrong = delimited.differing_rows(log, loaded).first()
+    if wrong:
+        raise ValueError(f"delimited text changed the table; first difference: {wrong}")
+    return loaded
+
+
 # -- whole jobs -----------------------------------------------------------------------------------
 
 def _analysis(spark: SparkSession, tables_dir: str, stop_after: str | None = None):
@@ -489,6 +503,14 @@ def shared_ip_accounts(spark, tables_dir):
     return accounts.shared_ip_accounts(_txns(spark, tables_dir))
 
 
+def linked_accounts(spark, tables_dir):
+    return accounts.linked_accounts(_txns(spark, tables_dir))
+
+
+def device_location_change(spark, tables_dir):
+    return habits.device_location_change(_txns(spark, tables_dir))
+
+
 # -- streams --------------------------------------------------------------------------------------
 
 def stream_scores(spark, tables_dir):

@@ -68,7 +68,7 @@ def read_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_feed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delimited text feed, every column read as text (declared schema, nothing inferred)."""
-    return _read(spark, table_path(tables_dir, "txn_feed_text"), FEED_SCHEMA)
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(tables_dir, "txn_feed_text"))
 
 
 def double_columns(df: DataFrame) -> list[str]:
