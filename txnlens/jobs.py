@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txnlens.config import FeatureSettings, ProfileSettings
 from txnlens.operators import (accounts, association, categorical, clusters, features, habits, models, numeric, profile, reviews,
                                rules, sampling, scoring, temporal)
-from txnlens.plans import eda, feature_job
+from txnlens.plans import eda, feature_job, fraud_model
 from txnlens.session import new_output_dir, shared_dir
 from txnlens.sources import delimited
 from txnlens.sources import feed as feed_mod
@@ -130,6 +130,21 @@ def fit_scope_train_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_job.split_features(spark, paths)
 
 
+def new_feed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of the feed's transactions for a model trained on the log: what was learned from the log is saved, loaded
+    and applied to each new row."""
+    out = new_output_dir(spark, "feature_state")
+    feature_job.save_feature_state(_txns(spark, tables_dir), out)
+    feature_job.features_of_new(feed_ingest(spark, tables_dir), feature_job.load_feature_state(spark, out)).write.parquet(f"{out}/features")
+    return spark.read.parquet(f"{out}/features")
+
+
+def fraud_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud probabilities of the later transactions by a model that learned from the earlier ones."""
+    paths = fraud_model.train_and_judge(spark, fit_scope_train_features(spark, tables_dir), new_output_dir(spark, "fraud_model"))
+    return spark.read.parquet(paths["scores"])
+
+
 # -- profiling ------------------------------------------------------------------------------------
 
 def table_profile(spark, tables_dir):

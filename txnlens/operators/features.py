@@ -215,16 +215,21 @@ def mean_impute(txns: DataFrame, columns=MODEL_FEATURES, key: str = "transaction
 
 # -- the feature matrix ---------------------------------------------------------------------------
 
-def build_features(txns: DataFrame, fit: DataFrame | None = None, key: str = "transaction_id",
-                   label: str = "is_fraud") -> tuple[DataFrame, dict[str, DataFrame]]:
-    """All per-transaction features of the model matrix (unscaled) and the fitted state.
-
-    ``txns`` are distinct transactions; ``fit`` (default: the same rows) is where medians, maps and
-    codes are learned, so a caller can fit on the training period only.
-    """
-    fit = txns if fit is None else fit
+def learn_features(fit: DataFrame, key: str = "transaction_id") -> dict[str, DataFrame]:
+    """All that the features learn from data, as tables: the non-fraud gap median, the count of each identifier and the
+    code of each text. ``fit`` are distinct transactions."""
     median_row = non_fraud_median(fit).first()
     median = median_row["median"] if median_row else None
+    buckets = dormancy_features(fit, median).select(key, "dormancy_bucket")
+    coded = fit.select(key, *LOW_CARDINALITY_COLUMNS).join(buckets, key)
+    return {"frequency_maps": frequency_maps(fit), "label_maps": label_maps(coded, [*LOW_CARDINALITY_COLUMNS, "dormancy_bucket"]).drop("_rows"),
+            "gap_median": fit.sparkSession.createDataFrame([(median,)], "median double")}
+
+
+def apply_features(txns: DataFrame, state: dict[str, DataFrame], key: str = "transaction_id", label: str = "is_fraud") -> DataFrame:
+    """The features of ``txns`` (unscaled), with what ``learn_features`` found, maybe on other rows and long ago. A row's
+    features depend on no other row of ``txns``."""
+    learned = state["gap_median"].first()
     t = F.col("timestamp")
     base = txns.select(
         key, "timestamp", F.col(label).cast("int").alias(label), F.nanvl("amount", F.lit(None).cast("double")).alias("amount"),
@@ -234,20 +239,24 @@ def build_features(txns: DataFrame, fit: DataFrame | None = None, key: str = "tr
         cal.is_high_risk_hour(t).cast("int").alias("is_high_risk_hour"),
         amount_log(F.col("amount")).alias("amount_log"), *LOW_CARDINALITY_COLUMNS, *FREQUENCY_COLUMNS,
         F.col("time_since_last_transaction").alias("_gap"))
-    dorm = dormancy_features(base.select(key, F.col("_gap").alias(GAP)), median)
-    freq_maps = frequency_maps(fit)
-    freq = apply_frequency(txns, freq_maps)
-    lab_cols = list(LOW_CARDINALITY_COLUMNS) + ["dormancy_bucket"]
-    fit_dorm = fit.select(key, *LOW_CARDINALITY_COLUMNS).join(
-        dormancy_features(fit, median).select(key, "dormancy_bucket"), key)
-    lab_maps = label_maps(fit_dorm, lab_cols)
-    lab_in = base.select(key, *LOW_CARDINALITY_COLUMNS).join(dorm.select(key, "dormancy_bucket"), key)
-    labels = apply_labels(lab_in, lab_maps, lab_cols)
-    feats = (base.drop("_gap", *LOW_CARDINALITY_COLUMNS, *FREQUENCY_COLUMNS).join(dorm, key).join(freq, key)
-             .join(labels, key).withColumnRenamed("gap_filled", GAP))
-    state = {"frequency_maps": freq_maps, "label_maps": lab_maps.drop("_rows"),
-             "gap_median": fit.sparkSession.createDataFrame([(median,)], "median double")}
-    return feats, state
+    dorm = dormancy_features(base.select(key, F.col("_gap").alias(GAP)), learned["median"] if learned else None)
+    freq = apply_frequency(txns, state["frequency_maps"])
+    coded = base.select(key, *LOW_CARDINALITY_COLUMNS).join(dorm.select(key, "dormancy_bucket"), key)
+    maps = state["label_maps"].withColumn("_rows", F.lit(1))  # few texts per column
+    labels = apply_labels(coded, maps, [*LOW_CARDINALITY_COLUMNS, "dormancy_bucket"])
+    return (base.drop("_gap", *LOW_CARDINALITY_COLUMNS, *FREQUENCY_COLUMNS).join(dorm, key).join(freq, key)
+            .join(labels, key).withColumnRenamed("gap_filled", GAP))
+
+
+def build_features(txns: DataFrame, fit: DataFrame | None = None, key: str = "transaction_id",
+                   label: str = "is_fraud") -> tuple[DataFrame, dict[str, DataFrame]]:
+    """All per-transaction features of the model matrix (unscaled) and the fitted state.
+
+    ``txns`` are distinct transactions; ``fit`` (default: the same rows) is where medians, maps and
+    codes are learned, so a caller can fit on the training period only.
+    """
+    state = learn_features(txns if fit is None else fit, key)
+    return apply_features(txns, state, key, label), state
 
 
 def feature_matrix(txns: DataFrame, key: str = "transaction_id", label: str = "is_fraud") -> DataFrame:
