@@ -18,7 +18,7 @@ TEXTS = [None, "", " ", "null", "NA", "nan", "\\N", "\\E", "\\", "\\\\n", "\\b",
 @pytest.fixture(scope="module")
 def table(spark):
     numbers = [None, 0.1, -1e-300, 1.7976931348623157e308, float("inf"), float("-inf"), 1 / 3, 5e-324]
-    times = [None, *[dt.datetime(y, m, 26, 1, 30, 5, us, tzinfo=dt.timezone.utc) for y, m, us in
+    times = [None, *[dt.datetime(y, m, 26, 1, 59, 58, us, tzinfo=dt.timezone.utc) for y, m, us in
                      ((1969, 12, 1), (2025, 10, 999_999), (2025, 3, 0), (1, 2, 7), (9999, 11, 120_000))]]
     rows = [(t, numbers[k % 8], None if k % 5 == 0 else k * 10**17 % 2**63, (None, True, False)[k % 3], times[k % 6])
             for k, t in enumerate(TEXTS + TEXTS[:3])]

@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from txnlens.sources.feed import accepted_rows, parse_feed, rejected_rows
+import pytest
+
 from txnlens.sources.store import KeyedStore
 from txnlens.sources.tables import FEED_SCHEMA, TXN_SCHEMA
 from txnlens.session import new_output_dir
@@ -57,6 +59,22 @@ def test_keyed_store_merges_idempotently(spark):
     assert got == [("1", "a"), ("2", "b"), ("3", "c")]
 
 
+def test_many_batches_stay_few_folders(spark, monkeypatch):
+    monkeypatch.setattr("txnlens.sources.store.MERGED_FOLDERS", 3)
+    rows = lambda k: spark.createDataFrame([(k % 4, k), (100 + k, k)], "k long, v long").coalesce(1)
+    store = KeyedStore(spark, new_output_dir(spark, "store_test"), "k", rows(0).schema)
+    for k in range(20):
+        assert store.append(rows(k), f"batch-{k}") and store.is_committed(f"batch-{k}")
+    assert len(store.manifest()["folders"]) <= 6
+    want = {(100 + k, k) for k in range(20)} | {(k % 4, k) for k in range(16, 20)}
+    assert {tuple(r) for r in store.latest_per_key([]).collect()} == want
+    late = KeyedStore(spark, store.root, "k", store.schema)
+    before = late.manifest()
+    store.append(rows(20), "batch-20")
+    with pytest.raises(RuntimeError):  # a writer that started from an older manifest
+        late._publish(before, [], [])
+
+
 def test_dedupe_store_job_is_rerunnable(spark, sf0001):
     from txnlens import jobs
     first = jobs.txn_dedupe_store(spark, sf0001)

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from txnlens.functions.risk import with_score
 from txnlens.operators import accounts, reviews, scoring
 from txnlens.session import new_output_dir
 from txnlens.sources.tables import REVIEW_SCHEMA, TXN_SCHEMA, distinct_transactions, read_reviews, read_transactions
@@ -57,3 +58,56 @@ def test_stream_trend_equals_batch(spark, sf0001):
     txns = distinct_transactions(read_transactions(spark, sf0001))
     exp = txns.groupBy(F.to_date("timestamp").alias("day")).count()
     assert _rows(got.withColumnRenamed("n", "count"), ["day", "count"]) == _rows(exp, ["day", "count"])
+
+
+def _in_files(spark, tables: str, name: str) -> str:
+    """A copy of a table as a folder of several files, in time order."""
+    base = new_output_dir(spark, "stream_folder")
+    table = spark.read.parquet(f"{tables}/{name}.parquet")
+    order = "reviewed_at" if "reviewed_at" in table.columns else "timestamp"
+    cut = [r[0] for r in table.selectExpr(f"explode(percentile_approx(unix_micros({order}), array(0.3, 0.6)))").collect()]
+    edges = [None, *cut, None]
+    for k, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
+        t = F.unix_micros(order)
+        rows = table.where((F.lit(low is None) | (t >= F.lit(low or 0))) & (F.lit(high is None) | (t < F.lit(high or 0))))
+        rows.coalesce(1).write.mode("append").parquet(f"{base}/{name}.parquet")
+    return base
+
+
+def test_streams_read_tables_that_are_folders(spark, sf0001):
+    log, revs = _in_files(spark, sf0001, "txn_log"), _in_files(spark, sf0001, "analyst_reviews")
+    read = lambda: streams.read_stream(spark, log, "txn_log", TXN_SCHEMA)
+    txns = distinct_transactions(read_transactions(spark, sf0001)).persist()
+
+    scores = streams.stream_scores(spark, read(), new_output_dir(spark, "s"))
+    assert _rows(scores, ["transaction_id", "tier"]) == _rows(scoring.risk_score(txns), ["transaction_id", "tier"])
+
+    gaps = streams.stream_account_gap(spark, read(), new_output_dir(spark, "s")).fillna(-1.0)
+    assert _rows(gaps, ["transaction_id", "gap_days"]) == _rows(accounts.account_gap(txns).fillna(-1.0), ["transaction_id", "gap_days"])
+
+    got, _ = streams.stream_review_decisions(spark, streams.read_stream(spark, revs, "analyst_reviews", REVIEW_SCHEMA), txns,
+                                             new_output_dir(spark, "s"))
+    want = reviews.review_latest_action(read_reviews(spark, sf0001), txns)
+    assert _rows(got, ["transaction_id", "review_id"]) == _rows(want, ["transaction_id", "review_id"])
+
+
+def _hourly(txns):
+    return {tuple(r) for r in with_score(txns).groupBy(F.date_trunc("hour", "timestamp").alias("h"), "tier").count().collect()}
+
+
+def test_finished_alert_windows_are_appended_once(spark, sf0001):
+    base, out = _in_files(spark, sf0001, "txn_log"), new_output_dir(spark, "s")
+    txns = distinct_transactions(read_transactions(spark, sf0001)).persist()
+    read = lambda: streams.read_stream(spark, base, "txn_log", TXN_SCHEMA)
+    got = streams.stream_alerts(spark, read(), out)
+    want = _hourly(txns)
+    assert {(r.window_start, r.tier, r.n) for r in got.collect()} == want and got.count() == len(want)
+    finished = spark.read.parquet(f"{out}/alerts").count()
+    assert 0 < finished < len(want)
+    # A made-up transaction far in the future arrives before a restart: it closes the windows that were open.
+    latest = txns.orderBy(F.desc("timestamp")).limit(1).withColumns({
+        "transaction_id": F.lit("later"), "timestamp": F.col("timestamp") + F.expr("interval 9 hours")}).persist()
+    latest.coalesce(1).write.mode("append").parquet(f"{base}/txn_log.parquet")
+    again = streams.stream_alerts(spark, read(), out)
+    assert {(r.window_start, r.tier, r.n) for r in again.collect()} == want | _hourly(latest) and again.count() == len(want) + 1
+    assert spark.read.parquet(f"{out}/alerts").count() == len(want)

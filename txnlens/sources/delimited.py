@@ -46,7 +46,7 @@ def _decode(name: str, kind: T.DataType) -> Column:
         return text.alias(name)
     if isinstance(kind, T.TimestampType):
         since = text.cast("timestamp_ntz") - F.expr(EPOCH)
-        part = lambda unit, micros: (F.extract(F.lit(unit), since) * F.lit(micros)).cast("long")
+        part = lambda unit, micros: (F.extract(F.lit(unit), since) * F.lit(micros).cast("long")).cast("long")
         return F.timestamp_micros(part("DAY", 86_400_000_000) + part("HOUR", 3_600_000_000) + part("MINUTE", 60_000_000)
                                   + part("SECOND", 1_000_000)).alias(name)
     return text.cast(kind).alias(name)

@@ -68,18 +68,33 @@ def _upsert_sink(store: KeyedStore):
     return write
 
 
+ALERT_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+                             T.StructField("tier", T.StringType()), T.StructField("n", T.LongType())])
+
+
 def stream_alerts(spark: SparkSession, source: DataFrame, out_dir: str, lateness: str = "1 hour") -> DataFrame:
-    """Alert counts per tier and tumbling UTC hour; rows later than ``lateness`` behind the largest
-    time seen are dropped by the watermark. Each micro-batch writes the windows it changed."""
+    """Alert counts per tier and tumbling UTC hour; rows later than ``lateness`` behind the largest time seen are dropped.
+
+    A window is appended to the alert table once, when the watermark has passed its end. The result is that table and the
+    windows still open when the stream stopped, read from its saved state; the next run goes on from there."""
     watermarked = source.withWatermark("timestamp", lateness).dropDuplicates(["transaction_id", "timestamp"])
-    counts = (with_score(watermarked).groupBy(F.window("timestamp", "1 hour").alias("w"), "tier")
-              .agg(F.count(F.lit(1)).alias("n"))
+    counts = (with_score(watermarked).groupBy(F.window("timestamp", "1 hour").alias("w"), "tier").agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tier", "n"))
-    schema = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-                           T.StructField("tier", T.StringType()), T.StructField("n", T.LongType())])
-    store = KeyedStore(spark, f"{out_dir}/alerts", ["window_start", "tier"], schema)
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_sink(store)), f"{out_dir}/_checkpoint_alerts")
-    return store.latest_per_key([]).orderBy("window_start", "tier")
+    checkpoint = f"{out_dir}/_checkpoint_alerts"
+    _run(counts.writeStream.format("parquet").option("path", f"{out_dir}/alerts").outputMode("append"), checkpoint)
+    finished = spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/alerts")
+    return finished.unionByName(open_alerts(spark, checkpoint)).orderBy("window_start", "tier")
+
+
+def open_alerts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows that the alert stream still counts, from the state at its last checkpoint."""
+    operator = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'").first()
+    if operator is None:
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    state = spark.read.format("statestore").option("operatorId", operator.operatorId).load(checkpoint)
+    window, tier = (F.col("key")[f.name] for f in state.schema["key"].dataType.fields)
+    return state.select(window["start"].alias("window_start"), window["end"].alias("window_end"), tier.alias("tier"),
+                        F.col("value")[state.schema["value"].dataType.fields[0].name].alias("n"))
 
 
 def stream_trend(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFrame:
