@@ -2,11 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from txnlens.sources.feed import accepted_rows, parse_feed, rejected_rows
-import pytest
-
 from txnlens.sources.store import KeyedStore
 from txnlens.sources.tables import FEED_SCHEMA, TXN_SCHEMA
 from txnlens.session import new_output_dir
