@@ -12,8 +12,9 @@ import dataclasses
 import hashlib
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,9 @@ from txnlens.operators.rules import PRIORITY_ORDER
 SECTIONS = ("load", "metadata", "quality", "numeric", "categorical", "temporal", "correlation", "importance",
             "pca", "clustering", "statistical_tests", "readiness", "recommendations")
 
+CONCLUSIONS = ("readiness", "recommendations")  # drawn from the sections before them
+SECTIONS_AT_A_TIME = 4
+
 
 def input_fingerprint(spark: SparkSession, paths: list[str], settings: ProfileSettings) -> str:
     """Hash of the settings and of every input file's path, size and modification time."""
@@ -133,8 +137,11 @@ def full_analysis(spark: SparkSession, profile_df: DataFrame, checkpoint_root: s
         if section == "importance":
             has_positive = data.where(F.col("is_fraud")).limit(1).count() > 0 if "is_fraud" in data.columns else False
             if has_positive:
-                return {"rf_importance": models.rf_importance(data, seed=s.seed),
-                        "gbt_importance": models.gbt_importance(data, seed=s.seed),
+                # Boosting is a long chain of small jobs, so it fits beside the forest.
+                with ThreadPoolExecutor(2) as pool:
+                    forest, boosted = [pool.submit(inheritable_thread_target(spark)(lambda f=f: f(data, seed=s.seed)))
+                                       for f in (models.rf_importance, models.gbt_importance)]
+                return {"rf_importance": forest.result(), "gbt_importance": boosted.result(),
                         "mutual_info": association.mutual_info(data),
                         "leak_free_columns": association.leak_free_columns(data)}
             return {"variance_rank": association.variance_rank(data, limit=s.top_features),
@@ -163,11 +170,18 @@ def full_analysis(spark: SparkSession, profile_df: DataFrame, checkpoint_root: s
             return {"recommendations": rules.recommendations(spark, m, s)}
         raise KeyError(section)
 
+    def run(section: str) -> dict[str, DataFrame]:
+        return ck.load(section) if ck.done(section) else ck.save(section, build(section))
+
+    wanted = SECTIONS[:SECTIONS.index(stop_after) + 1] if stop_after else SECTIONS
     try:
-        for section in SECTIONS:
-            results[section] = ck.load(section) if ck.done(section) else ck.save(section, build(section))
-            if stop_after == section:
-                break
+        # Most sections need only the data. Many of their jobs are short, so several sections share the cluster.
+        with ThreadPoolExecutor(SECTIONS_AT_A_TIME) as pool:
+            started = {s: pool.submit(inheritable_thread_target(spark)(run), s) for s in wanted if s not in CONCLUSIONS}
+            results.update({s: job.result() for s, job in started.items()})
+        for section in wanted:
+            if section in CONCLUSIONS:
+                results[section] = run(section)
     finally:
         data.unpersist()
     return results
