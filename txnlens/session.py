@@ -59,9 +59,6 @@ def new_output_dir(spark: SparkSession, job_name: str) -> str:
     return f"{shared_dir(spark)}/{job_name}/run-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[int] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (like ``--py-files``): zip it once per
     SparkContext and add the archive with ``addPyFile``, which copies it to every executor."""
@@ -70,7 +67,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if getattr(sc, "_txnlens_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     fd, archive = tempfile.mkstemp(prefix="txnlens-", suffix=".zip")
@@ -82,4 +79,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    sc._txnlens_shipped = True
