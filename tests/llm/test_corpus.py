@@ -123,6 +123,19 @@ def test_token_counts_follow_edits():
             assert counted.replace(start, stop, new) == count(text) and counted.text == text
 
 
+def test_many_edits_at_one_place_encode_little_each():
+    counted = token_counts.CountedText(prose(5, 20_000), lambda t: len(t.split()), run_chars=1000)
+    costs = []
+    for k in range(300):
+        before = counted.encoded
+        counted.replace(40_000 + k, 40_000 + k, "x" if k % 7 else " ")
+        costs.append(counted.encoded - before)
+    counted.replace(50_000, 50_000, prose(6, 3000))
+    before = counted.encoded
+    counted.replace(51_000, 51_001, "")
+    assert max(*costs, counted.encoded - before) < 6000
+
+
 def test_pieces_give_back_every_text(documents, rows):
     v = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     got = {r.doc_id: r for r in pieces.encode_documents(documents, v).collect()}
@@ -135,8 +148,7 @@ def test_viterbi_takes_the_best_split():
     v = pieces.vocabulary([f"<0x{k:02X}>" for k in range(256)] + ["▁", "a", "b", "ab", "▁a", "bb"],
                           [-np.inf] * 256 + [-1.0, -2.0, -2.0, -2.5, -2.2, -2.1])
     ids, counts = pieces.encode_texts(["abb", "ab c"], v)
-    assert ids.tolist() == [260, 261, 256, 259, 256, ord("c")] and counts.tolist() == [2, 4] or \
-        ids.tolist()[:2] == [260, 261]
+    assert ids.tolist() == [260, 261, 256, 259, 256, ord("c")] and counts.tolist() == [2, 4]
 
 
 def test_chat_format_is_reversible(spark):
@@ -188,6 +200,26 @@ def test_leak_scores_do_not_depend_on_the_number_of_indexes(spark):
     assert several == pytest.approx(one)
 
 
+def test_a_long_item_does_not_change_where_others_are_found(spark):
+    items = [(k, prose(500 + k, 20)) for k in range(30)]
+    words = items[4][1].split()
+    apart = " ".join(words[:10]) + " " + prose(40, 120) + " " + " ".join(words[10:])
+    documents = spark.createDataFrame([(1, apart), (2, prose(41, 70) + " " + items[5][1] + " " + prose(42, 90))], "doc_id long, text string")
+    for more in ([], [(99, prose(77, 500))]):
+        benchmark = spark.createDataFrame(items + more, "item_id long, text string")
+        assert [(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents, benchmark).collect()] == [(2, 5)]
+
+
+def test_leaks_match_a_search_of_every_window(spark):
+    items = [(k, prose(500 + k, 6 + 5 * k)) for k in range(12)]
+    documents = [(k, prose(k, 60 + k) + " " + items[k % 12][1] + " " + prose(k + 50, 30)) for k in range(24)]
+    documents += [(100 + k, prose(k + 300, 200)) for k in range(10)]
+    held = {(d, i) for d, text in documents for i, item in items if f" {item} " in f" {text} "}
+    got = decontaminate.find_leaks(spark.createDataFrame(documents, "doc_id long, text string"),
+                                   spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert held == {(r.doc_id, r.item_id) for r in got if r.score > 1 - 1e-9} and len(held) == 24
+
+
 def test_index_search_matches_full_scoring():
     items = [(k, prose(k % 170, 12)) for k in range(200)]
     index = decontaminate.ItemIndex(items, 0.3)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import reduce
 from math import log
 from typing import NamedTuple
@@ -65,20 +66,30 @@ class Totals(NamedTuple):
 
     items: int
     mean: float
-    longest: int
     held: dict[str, int]  # the number of items that hold a word
 
 
+def passage_step(n_words: int) -> int:
+    """Half the length of the passages in which an item of ``n_words`` words is looked for: the power of two that leaves
+    room for a quarter more words than the item has."""
+    return 1 << (n_words + n_words // 4 - 1).bit_length()
+
+
+def totals_of(items: list[tuple[int, str]]) -> Totals:
+    words = [found for _, text in items if (found := WORD.findall(text.lower()))]
+    return Totals(len(words), sum(map(len, words)) / max(1, len(words)), Counter(w for found in words for w in set(found)))
+
+
 class ItemIndex:
     """BM25 over test items. A score is the share of what the item's own text would score against it, so that one
-    threshold suits short and long items. An index of a part of the items takes the ``totals`` of all."""
+    threshold suits short and long items. An index of a part of the items takes the ``totals`` of all. Passages suit the
+    longest item, so items of other lengths belong in an index of their own (see ``indexes_by_length``)."""
 
     def __init__(self, items: list[tuple[int, str]], threshold: float, k1: float = 1.2, b: float = 0.75, totals: Totals | None = None):
         self.threshold = threshold
         self.items = [(i, words) for i, text in items if (words := WORD.findall(text.lower()))]
-        count, mean, self.longest, held = totals or Totals(
-            len(self.items), sum(len(words) for _, words in self.items) / max(1, len(self.items)),
-            max((len(words) for _, words in self.items), default=1), Counter(w for _, words in self.items for w in set(words)))
+        self.step = passage_step(max((len(words) for _, words in self.items), default=1))
+        count, mean, held = totals or totals_of(items)
         lists, telling, self.rest = defaultdict(list), defaultdict(list), []
         for number, (_, words) in enumerate(self.items):
             part = {w: log(1 + (count - held[w] + 0.5) / (held[w] + 0.5)) * n * (k1 + 1)
@@ -101,18 +112,18 @@ class ItemIndex:
         self.shares = np.array([x for e in telling.values() for _, x in e])
 
     def possible(self, documents: list[list[str]]) -> list[tuple[int, int]]:
-        """(document, step) of all passages that may reach the threshold for some item. A passage spans two steps of
-        the longest item's length, so each possible place of an item lies within one. The terms of an item that say
+        """(document, step) of all passages that may reach the threshold for some item. A passage spans two steps
+        of at least an item's length, so each possible place of an item lies within one. The terms of an item that say
         least add up to half the threshold at most; a passage needs the other half from terms that say more, and few
         passages have any of these."""
         code = self.codes.get
         found = np.array([code(w, -1) for words in documents for w in words], np.int64)
         sizes = np.array([len(words) for words in documents], np.int64)
         held = np.flatnonzero(found >= 0)
-        steps = sizes // self.longest + 1
+        steps = sizes // self.step + 1
         first = np.cumsum(steps) - steps
         owner = np.repeat(np.arange(len(documents)), sizes)[held]
-        step = first[owner] + (held - (np.cumsum(sizes) - sizes)[owner]) // self.longest
+        step = first[owner] + (held - (np.cumsum(sizes) - sizes)[owner]) // self.step
         term = found[held]
         at, step = ragged(self.starts[term], self.counts[term]), np.repeat(step, self.counts[term])
         width = max(1, len(self.items))
@@ -165,25 +176,38 @@ def _overlap(part: list[str], passage: set[tuple[str, ...]]) -> float:
     return sum(r in passage for r in runs) / len(runs)
 
 
-def _matches(batch: list[str], index: ItemIndex, least_overlap: float) -> dict[tuple[int, int], tuple[float, float, float]]:
-    """Items that the texts hold: (text, item number) with the best score and the overlaps of question and answer."""
+def indexes_by_length(items: list[tuple[int, str]], threshold: float, totals: Totals | None = None) -> list[ItemIndex]:
+    """One index for each passage length, so that an item is looked for in the same passages whatever other items there
+    are. There are about as many as the longest item's length has binary digits."""
+    totals = totals or totals_of(items)
+    groups = defaultdict(list)
+    for item, text in items:
+        if n := len(WORD.findall(text.lower())):
+            groups[passage_step(n)].append((item, text))
+    return [ItemIndex(groups[step], threshold, totals=totals) for step in sorted(groups)]
+
+
+def _matches(batch: list[str], indexes: list[ItemIndex], least_overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
+    """Items that the texts hold: place of the text, item_id, best score and the overlaps of question and answer."""
     documents = [WORD.findall(t.lower()) for t in batch]
-    found: dict[tuple[int, int], tuple[float, float, float]] = {}
-    for k, step in index.possible(documents):
-        passage = documents[k][step * index.longest:(step + 2) * index.longest]
-        for number, score in index.search(set(passage)).items():
-            item = index.items[number][1]
-            runs = {tuple(passage[a:a + n]) for n in (1, 2, 3) for a in range(len(passage) - n + 1)}
-            middle = (len(item) + 1) // 2
-            overlaps = _overlap(item[:middle], runs), _overlap(item[middle:] or item, runs)
-            if min(overlaps) >= least_overlap:
-                found[k, number] = max(found.get((k, number), (0.0,)), (score, *overlaps))
-    return found
-
-
-def item_indexes(benchmark: DataFrame, threshold: float, items_per_index: int) -> list[ItemIndex]:
-    """Indexes over all items with a text; each holds about ``items_per_index``, which bounds what a task is sent. Scores
-    are the same however many indexes there are."""
+    for index in indexes:
+        found: dict[tuple[int, int], tuple[float, float, float]] = {}
+        for k, step in index.possible(documents):
+            passage = documents[k][step * index.step:(step + 2) * index.step]
+            for number, score in index.search(set(passage)).items():
+                item = index.items[number][1]
+                runs = {tuple(passage[a:a + n]) for n in (1, 2, 3) for a in range(len(passage) - n + 1)}
+                middle = (len(item) + 1) // 2
+                overlaps = _overlap(item[:middle], runs), _overlap(item[middle:] or item, runs)
+                if min(overlaps) >= least_overlap:
+                    found[k, number] = max(found.get((k, number), (0.0,)), (score, *overlaps))
+        for (k, number), values in found.items():
+            yield k, index.items[number][0], *values
+
+
+def item_indexes(benchmark: DataFrame, threshold: float, items_per_index: int) -> list[list[ItemIndex]]:
+    """Indexes over all items with a text, in blocks of about ``items_per_index`` items, which bounds what a task is sent.
+    Scores are the same however many blocks there are."""
     def split(batches):
         for batch in slices(batches):
             words = [WORD.findall(t.lower()) for t in texts(batch)]
@@ -191,9 +215,9 @@ def item_indexes(benchmark: DataFrame, threshold: float, items_per_index: int) -
                 [batch.column("item_id"), batch.column("text"), pa.array(map(len, words), pa.int64()),
                  pa.array([sorted(set(w)) for w in words], pa.list_(pa.string()))], names=["item_id", "text", "n", "words"])
 
-    def index(block: DataFrame, totals: Totals | None = None) -> ItemIndex:
+    def index(block: DataFrame, totals: Totals | None = None) -> list[ItemIndex]:
         rows = sorted(map(tuple, block.select("item_id", "text").collect()), key=lambda x: (x[0] is None, x))
-        return ItemIndex(rows, threshold, totals=totals)
+        return indexes_by_length(rows, threshold, totals)
 
     items = benchmark.select(F.col("item_id").cast("long"), "text").filter("text is not null")
     blocks = -(-items.count() // items_per_index)
@@ -202,11 +226,11 @@ def item_indexes(benchmark: DataFrame, threshold: float, items_per_index: int) -
     shared_dir(benchmark.sparkSession)
     items = (map_batches(items, split, "item_id long, text string, n long, words array<string>").filter("n > 0")
              .withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).cast("int")).checkpoint())
-    count, mean, longest = items.agg(F.count("*"), F.avg("n"), F.max("n")).first()
+    count, mean = items.agg(F.count("*"), F.avg("n")).first()
     held = (items.select("block", F.explode("words").alias("word")).groupBy("word")
             .agg(F.count("*").alias("held"), F.collect_set("block").alias("blocks")).checkpoint())
     return [index(items.filter(F.col("block") == k), Totals(
-        count, mean, longest or 1, dict(map(tuple, held.filter(F.array_contains("blocks", k)).select("word", "held").collect()))))
+        count, mean, dict(map(tuple, held.filter(F.array_contains("blocks", k)).select("word", "held").collect()))))
         for k in range(blocks)]
 
 
@@ -218,12 +242,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.
     triples in each half of the item. Items without words and null or empty texts never match; items or documents that
     repeat are reported each. A benchmark of more than ``items_per_index`` items is searched in blocks. An empty
     benchmark gives an empty result."""
-    def search(index: ItemIndex):
+    def search(indexes: list[ItemIndex]):
         def run(batches):
             for batch in slices(batches):
                 ids = batch.column("doc_id").to_pylist()
-                rows = [(ids[k], index.items[number][0], *values)
-                        for (k, number), values in _matches(texts(batch), index, least_overlap).items()]
+                rows = [(ids[k], *match) for k, *match in _matches(texts(batch), indexes, least_overlap)]
                 columns = list(zip(*rows, strict=True)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.float64()] * 3, strict=True)],
@@ -231,23 +254,24 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.
         return run
 
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    return reduce(DataFrame.unionAll, [map_batches(documents, search(index), RESULT)
-                                       for index in item_indexes(benchmark, threshold, items_per_index)])
+    return reduce(DataFrame.unionAll, [map_batches(documents, search(indexes), RESULT)
+                                       for indexes in item_indexes(benchmark, threshold, items_per_index)])
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6, least_overlap: float = 0.5,
                   items_per_index: int = 20000) -> DataFrame:
-    """The documents, with all their columns, that hold no test item, by the rules of find_leaks."""
-    def search(index: ItemIndex):
+    """The documents, with all their columns, that hold no test item, by the rules of find_leaks. Null and empty texts hold
+    none and stay."""
+    def search(indexes: list[ItemIndex]):
         def run(batches):
             for batch in slices(batches):
                 keep = np.ones(batch.num_rows, bool)
-                keep[[k for k, _ in _matches(texts(batch), index, least_overlap)]] = False
+                keep[[k for k, *_ in _matches(texts(batch), indexes, least_overlap)]] = False
                 yield batch.filter(pa.array(keep))
         return run
 
-    for index in item_indexes(benchmark, threshold, items_per_index):
-        documents = map_batches(documents, search(index), documents.schema)
+    for indexes in item_indexes(benchmark, threshold, items_per_index):
+        documents = map_batches(documents, search(indexes), documents.schema)
     return documents
 
 

@@ -65,18 +65,27 @@ class SumTree:
         return i - self.first, before
 
 
+def cut_runs(text: str, run_chars: int) -> list[str]:
+    """The text in runs of ``run_chars`` characters or a little more, cut where no pre-token can cross. The last run has
+    half as many at least, unless it is the only one. A text without blanks stays whole."""
+    cuts, at = [0], run_chars
+    while at < len(text) and (found := BREAK.search(text, at)) and len(text) - found.start() >= run_chars // 2:
+        cuts.append(found.start())
+        at = found.start() + run_chars
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
+
+
 class CountedText:
     """A text with its token count, kept up to date under edits. ``encoded`` counts the characters encoded so far."""
 
     def __init__(self, text: str, count: Callable[[str], int], run_chars: int = 1024):
-        cuts, at = [0], run_chars
-        while at < len(text) and (found := BREAK.search(text, at)):
-            cuts.append(found.start())
-            at = found.start() + run_chars
-        self.count = count
-        self.runs = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
+        self.count, self.run_chars = count, run_chars
+        self.runs = cut_runs(text, run_chars)
         self.encoded = len(text)
-        self.tokens = SumTree([count(r) for r in self.runs])
+        self._plant([count(r) for r in self.runs])
+
+    def _plant(self, counts: list[int]) -> None:
+        self.tokens = SumTree(counts)
         self.lengths = SumTree([len(r) for r in self.runs])
 
     @property
@@ -90,7 +99,9 @@ class CountedText:
     def replace(self, start: int, stop: int, new: str) -> int:
         """Replace the characters [start, stop) and return the new token count. Offsets beyond the text are cut to
         it. The touched runs are joined with the run before and the first run with text after, as the edit may have
-        removed the blank between; the joined text takes the place of the first run, the others become empty."""
+        removed the blank between, and the joined text is cut into runs again. These take the places of the old ones;
+        places left over become empty. Where there are more runs than places, the trees are planted anew from the counts
+        that are known."""
         size = self.lengths.total
         start = min(max(start, 0), size)
         stop = min(max(stop, start), size)
@@ -108,10 +119,18 @@ class CountedText:
                 break
         joined = "".join(self.runs[first:last + 1])
         joined = joined[:start - before] + new + joined[stop - before:]
-        for k in range(first, last + 1):
-            self.runs[k] = joined if k == first else ""
-            self.lengths.set(k, len(self.runs[k]))
-            self.tokens.set(k, self.count(joined) if k == first else 0)
+        runs = cut_runs(joined, self.run_chars)
+        counts = [self.count(r) for r in runs]
+        spare = last + 1 - first - len(runs)
+        if spare < 0:
+            known = self.tokens.sums[self.tokens.first:self.tokens.first + len(self.runs)]
+            self.runs[first:last + 1] = runs
+            self._plant(known[:first] + counts + known[last + 1:])
+        else:
+            for k, run, n in zip(range(first, last + 1), runs + [""] * spare, counts + [0] * spare, strict=True):
+                self.runs[k] = run
+                self.lengths.set(k, len(run))
+                self.tokens.set(k, n)
         self.encoded += len(joined)
         return self.n_tokens
 
