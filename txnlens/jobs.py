@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.config import FeatureSettings, ProfileSettings
-from txnlens.operators import (accounts, association, categorical, clusters, features, habits, models, numeric, profile, reviews,
-                               rules, sampling, scoring, temporal)
+from txnlens.operators import (accounts, association, categorical, clusters, drift, features, habits, models, neighbours, numeric, profile,
+                               reactivations, reviews, rules, sampling, scoring, temporal)
 from txnlens.plans import eda, feature_job, fraud_model
 from txnlens.session import new_output_dir, shared_dir
 from txnlens.sources import delimited
@@ -257,6 +257,10 @@ def mutual_info(spark, tables_dir):
     return association.mutual_info(profiling_input(spark, tables_dir))
 
 
+def neighbour_mutual_info(spark, tables_dir):
+    return neighbours.neighbour_mutual_info(profiling_input(spark, tables_dir))
+
+
 def rf_importance(spark, tables_dir):
     return models.rf_importance(profiling_input(spark, tables_dir))
 
@@ -414,6 +418,10 @@ def time_series_folds(spark, tables_dir):
     return sampling.time_series_folds(_txns(spark, tables_dir), folds=5)
 
 
+def feature_drift(spark, tables_dir):
+    return drift.feature_drift(_txns(spark, tables_dir))
+
+
 def class_weights(spark, tables_dir):
     return sampling.class_weights(_txns(spark, tables_dir))
 
@@ -522,6 +530,10 @@ def linked_accounts(spark, tables_dir):
     return accounts.linked_accounts(_txns(spark, tables_dir))
 
 
+def dormancy_reactivations(spark, tables_dir):
+    return reactivations.dormancy_reactivations(_txns(spark, tables_dir))
+
+
 def device_location_change(spark, tables_dir):
     return habits.device_location_change(_txns(spark, tables_dir))
 

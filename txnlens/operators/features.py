@@ -181,7 +181,7 @@ def standard_parameters(table: DataFrame, columns=MODEL_FEATURES) -> DataFrame:
         aggs += [F.avg(fin).alias(f"m_{c}"), F.var_pop(fin).alias(f"v_{c}"), F.count(fin).alias(f"n_{c}")]
     one = table.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"m_{c}").alias("mean"),
-                     F.sqrt(F.coalesce(F.col(f"v_{c}"), F.lit(0.0)) * F.col(f"n_{c}") / F.col("_rows")).alias("std"))
+                     F.sqrt(F.try_divide(F.coalesce(F.col(f"v_{c}"), F.lit(0.0)) * F.col(f"n_{c}"), F.col("_rows"))).alias("std"))
             for c in columns]
     return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
