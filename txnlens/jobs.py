@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.config import FeatureSettings, ProfileSettings
-from txnlens.operators import (accounts, association, categorical, clusters, drift, features, habits, models, neighbours, numeric, profile,
-                               reactivations, reviews, rules, sampling, scoring, temporal)
+from txnlens.operators import (accounts, association, categorical, clusters, drift, features, habits, models, neighbours, numeric, oversampling,
+                               profile, reactivations, reviews, rules, sampling, scoring, temporal)
 from txnlens.plans import eda, feature_job, fraud_model
 from txnlens.session import new_output_dir, shared_dir
 from txnlens.sources import delimited
@@ -145,6 +145,16 @@ def fraud_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["scores"])
 
 
+def smote_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New fraud rows for the training period. They are saved together with its real rows as one balanced table."""
+    train = fit_scope_train_features(spark, tables_dir).where("split = 'train'").drop("split")
+    out = new_output_dir(spark, "balanced_training")
+    oversampling.smote(train).write.parquet(f"{out}/new_rows")
+    new = spark.read.parquet(f"{out}/new_rows")
+    train.unionByName(new.drop("base_id", "neighbour_id", "share"), allowMissingColumns=True).write.parquet(f"{out}/train")
+    return new
+
+
 # -- profiling ------------------------------------------------------------------------------------
 
 def table_profile(spark, tables_dir):
