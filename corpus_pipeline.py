@@ -16,9 +16,9 @@ from txnlens.session import new_output_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the pattern grammar, trained on the labelled ones, finds toxic go. Null texts stay."""
+    """Documents that the pattern grammar, trained on the labelled ones, finds toxic go. Null and empty texts stay."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), F.lit(True))
-    return toxicity.score_toxicity(docs, model).filter("toxicity < 0.5").drop("toxicity")
+    return toxicity.without_toxic(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,12 +34,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold a benchmark item go."""
+    """Documents that hold a benchmark item go. Null and empty texts stay."""
     return decontaminate.without_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """doc_id and vocabulary pieces of each text."""
+    """doc_id and vocabulary pieces of each text. Null and empty texts have none."""
     return pieces.encode_documents(docs, pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
 

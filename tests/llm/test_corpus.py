@@ -239,6 +239,13 @@ def test_quality_learns_junk():
     assert 0 <= quality.score_texts([""], model)[0] <= 1 and quality.score_texts(["a"], quality.train([], []))[0] == pytest.approx(0.5)
 
 
+def test_toxicity_learns_long_words_that_start_like_clean_ones():
+    # Made-up words with the same first sixteen letters.
+    clean, toxic = ([prose(k, 30) + f" zorgblatzorgblatzorg{end} " + prose(k + 1, 30) for k in range(a, a + 80)] for a, end in ((0, "ina"), (300, "usk")))
+    model = toxicity.train(clean[:60] + toxic[:60], [0] * 60 + [1] * 60)
+    assert all(toxicity.score_texts(toxic[60:], model) >= 0.5) and not any(toxicity.score_texts(clean[60:], model) >= 0.5)
+
+
 def test_toxicity_reads_clauses_and_learns_words():
     known = toxicity.train([], [])
     # Made-up insults and threats, to test the grammar.

@@ -156,13 +156,14 @@ def without_copies(sample: list[str], sketches: int = 4) -> list[int]:
 
 
 def learn_stems(sample: list[str], labels: list[int]) -> dict[str, float]:
-    """Word beginnings of three letters or more that are far more common in toxic texts than in others. With this many
+    """Word beginnings of three to sixteen letters, and whole words, that are far more common in toxic texts than in others. With this many
     candidates some look toxic by chance, so a likelihood-ratio test with a level divided by their number decides. Of
     beginnings found in much the same texts the longest stands for all."""
     seen = [Counter(), Counter()]
     for text, label in zip(sample, labels, strict=True):
-        stems = {w[:k] for w in set(TOKEN.findall(text.lower())) for k in range(3, min(len(w), 16) + 1)}
-        seen[label].update(stems)
+        words = set(TOKEN.findall(text.lower()))
+        stems = {w[:k] for w in words for k in range(3, min(len(w), 16) + 1)}
+        seen[label].update(stems | {w for w in words if len(w) > 16})
     n = labels.count(0), labels.count(1)
     if not all(n):
         return {}
@@ -215,6 +216,15 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_batches(rest, run, schema)
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose toxicity is below ``threshold``."""
+    def run(batches):
+        for batch in slices(batches):
+            yield batch.filter(pa.array(score_texts(texts(batch), model) < threshold))
+
+    return map_batches(documents, run, documents.schema)
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, per_class: int = 2500) -> ToxicityModel:
     """Train on up to ``per_class`` texts of each class among the labelled rows that ``usable`` admits."""
     return train(*labelled_texts(documents, labels, "toxic", usable, per_class))
