@@ -47,3 +47,12 @@ def test_no_new_rows_without_a_pair(spark):
     assert oversampling.smote(train.limit(0)).count() == 0
     two = train.where("label = 0 or transaction_id in ('F0001', 'F0002')")
     assert {(r.base_id, r.neighbour_id) for r in oversampling.smote(two).collect()} == {("F0001", "F0002"), ("F0002", "F0001")}
+
+
+def test_regions_without_rows_have_no_neighbours(spark):
+    x = np.random.default_rng(3).normal(size=(300, 7))
+    x[:, 0] = np.where(np.arange(300) < 100, 0.0, 100.0)  # the first cut lies at the largest value, so nothing lies beyond it
+    points = spark.createDataFrame([(f"F{k:03}", [*map(float, v)]) for k, v in enumerate(x)], "id string, x array<double>")
+    found = {tuple(r.x): [n.id for n in r.near] for r in oversampling.nearest_rows(points, k=3, region_rows=50).collect()}
+    for v in x:
+        assert found[tuple(v)] == [f"F{k:03}" for k in np.argsort(np.sqrt(((x - v)**2).sum(1)))[:4]]

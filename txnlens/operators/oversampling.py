@@ -104,7 +104,8 @@ def nearest_rows(points: DataFrame, k: int = 5, region_rows: int = REGION_ROWS)
             queries = asked["query"].to_numpy()
             for at, near, far in _nearest(np.stack(queries), np.stack(x), keep):
                 out.append(pd.DataFrame({"query": queries[at.repeat(near.shape[1])], "far": far.ravel(), "ids": ids[near.ravel()], "x": x[near.ravel()]}))
-        return pd.concat(out) if out else pd.DataFrame({"query": [], "far": [], "ids": [], "x": []})
+        # Without rows a column has no type of its own, and lists can't be made from numbers.
+        return pd.concat(out) if out else pd.DataFrame({"query": [], "far": [], "ids": [], "x": []}, dtype=object)
 
     vectors.select("x", "ids").mapInPandas(place, "x array<double>, ids array<string>, region long").write.parquet(f"{path}/placed")
     placed = spark.read.parquet(f"{path}/placed")
