@@ -76,7 +76,7 @@ def _in_files(spark, tables: str, name: str) -> str:
 
 def test_streams_read_tables_that_are_folders(spark, sf0001):
     log, revs = _in_files(spark, sf0001, "txn_log"), _in_files(spark, sf0001, "analyst_reviews")
-    read = lambda: streams.read_stream(spark, log, "txn_log", TXN_SCHEMA)
+    read = lambda: streams.read_stream(spark, log, "txn_log", TXN_SCHEMA, batch_bytes=1)  # a file at a time
     txns = distinct_transactions(read_transactions(spark, sf0001)).persist()
 
     scores = streams.stream_scores(spark, read(), new_output_dir(spark, "s"))
@@ -85,7 +85,7 @@ def test_streams_read_tables_that_are_folders(spark, sf0001):
     gaps = streams.stream_account_gap(spark, read(), new_output_dir(spark, "s")).fillna(-1.0)
     assert _rows(gaps, ["transaction_id", "gap_days"]) == _rows(accounts.account_gap(txns).fillna(-1.0), ["transaction_id", "gap_days"])
 
-    got, _ = streams.stream_review_decisions(spark, streams.read_stream(spark, revs, "analyst_reviews", REVIEW_SCHEMA), txns,
+    got, _ = streams.stream_review_decisions(spark, streams.read_stream(spark, revs, "analyst_reviews", REVIEW_SCHEMA, batch_bytes=1), txns,
                                              new_output_dir(spark, "s"))
     want = reviews.review_latest_action(read_reviews(spark, sf0001), txns)
     assert _rows(got, ["transaction_id", "review_id"]) == _rows(want, ["transaction_id", "review_id"])
@@ -98,7 +98,7 @@ def _hourly(txns):
 def test_finished_alert_windows_are_appended_once(spark, sf0001):
     base, out = _in_files(spark, sf0001, "txn_log"), new_output_dir(spark, "s")
     txns = distinct_transactions(read_transactions(spark, sf0001)).persist()
-    read = lambda: streams.read_stream(spark, base, "txn_log", TXN_SCHEMA)
+    read = lambda: streams.read_stream(spark, base, "txn_log", TXN_SCHEMA, batch_bytes=1)  # a file at a time
     got = streams.stream_alerts(spark, read(), out)
     want = _hourly(txns)
     assert {(r.window_start, r.tier, r.n) for r in got.collect()} == want and got.count() == len(want)
@@ -111,3 +111,10 @@ def test_finished_alert_windows_are_appended_once(spark, sf0001):
     again = streams.stream_alerts(spark, read(), out)
     assert {(r.window_start, r.tier, r.n) for r in again.collect()} == want | _hourly(latest) and again.count() == len(want) + 1
     assert spark.read.parquet(f"{out}/alerts").count() == len(want)
+
+
+def test_small_files_share_a_batch(spark, sf0001):
+    base, out = _in_files(spark, sf0001, "txn_log"), new_output_dir(spark, "s")
+    streams.stream_scores(spark, streams.read_stream(spark, base, "txn_log", TXN_SCHEMA), out)
+    offsets = spark.read.text(f"{out}/_checkpoint_scores/offsets").select(F.input_file_name().alias("f")).distinct()
+    assert len(spark.read.parquet(f"{base}/txn_log.parquet").inputFiles()) == 3 and offsets.count() == 1

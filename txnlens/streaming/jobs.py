@@ -29,13 +29,14 @@ SCORE_SCHEMA = T.StructType([
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
-                files_per_trigger: int = 1) -> DataFrame:
-    """The table ``name``.parquet read as a stream, a file at a time: all files of the folder, those that arrive later
-    too, or the single file if the table is one."""
+                batch_bytes: int = 1 << 30) -> DataFrame:
+    """The table ``name``.parquet read as a stream: all files of the folder, those that arrive later too, or the single
+    file if the table is one. A micro-batch takes as many whole files as fit into ``batch_bytes``, and one at least, so
+    that the number of batches follows the amount of data and not the number of files."""
     path = table_path(tables_dir, name)
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if fs.getFileStatus(hadoop_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
