@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -255,3 +256,14 @@ def test_toxicity_reads_clauses_and_learns_words():
     clean, toxic = [prose(k, 60) for k in range(90)], [prose(k, 30) + " zorgblat " + prose(k + 1, 30) for k in range(200, 290)]
     model = toxicity.train(clean[:70] + toxic[:70], [0] * 70 + [1] * 70)
     assert all(toxicity.score_texts(toxic[70:], model) >= 0.5) and not any(toxicity.score_texts(clean[70:], model) >= 0.5)
+
+
+def test_hashing_of_a_long_text_needs_little_memory():
+    text = np.random.default_rng(5).integers(97, 123, 2_000_000).astype(np.uint8)
+    tracemalloc.start()
+    buckets = suffixes.gram_buckets(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * len(text)
+    at = suffixes.BLOCK - 10  # a q-gram across two blocks
+    assert buckets[at] == suffixes.gram_buckets(text[at:at + suffixes.GRAM])[0]

@@ -23,17 +23,22 @@ GRAM = 24  # long enough that few unrelated texts share one by chance
 PLACE = np.uint64((1 << 31) - 1)  # low bits of an anchor's rank hold its place
 SPANS = "doc_id long, start long, stop long"
 HELD_BYTES = 3 << 22
+BLOCK = 1 << 18
 
 
 def gram_buckets(flat: np.ndarray) -> np.ndarray:
     """The bucket identifier of the q-gram at each byte (zeros follow the end)."""
     padded = np.concatenate([flat, np.zeros(GRAM, np.uint8)])
-    words = np.lib.stride_tricks.as_strided(padded, (len(flat) + GRAM - 8, 8), (1, 1)).copy().view(np.uint64).ravel()
-    x = words[:len(flat)]
-    for k in range(8, GRAM, 8):
-        x = x * np.uint64(0x9E3779B97F4A7C15) ^ (words[k:k + len(flat)] + np.uint64(0x632BE59BD9B4E019))
-        x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ x >> np.uint64(29)
+    buckets = np.empty(len(flat), np.uint64)
+    for at in range(0, len(flat), BLOCK):  # work arrays are many times as large as the text
+        n = min(BLOCK, len(flat) - at)
+        words = np.lib.stride_tricks.as_strided(padded[at:], (n + GRAM - 8, 8), (1, 1)).copy().view(np.uint64).ravel()
+        x = words[:n]
+        for k in range(8, GRAM, 8):
+            x = x * np.uint64(0x9E3779B97F4A7C15) ^ (words[k:k + n] + np.uint64(0x632BE59BD9B4E019))
+            x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        buckets[at:at + n] = x ^ x >> np.uint64(29)
+    return buckets
 
 
 def anchors(buckets: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
