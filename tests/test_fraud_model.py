@@ -5,7 +5,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from txnlens.operators import features
 from txnlens import jobs
+from txnlens.operators import features as encodings
 from txnlens.operators.scoring import binary_metrics, evaluation_metrics
 from txnlens.plans import feature_job, fraud_model
 from txnlens.session import new_output_dir
@@ -78,3 +80,16 @@ def test_metrics_of_any_score(spark, log):
     pairs = [(a[1] > b[1]) + .5 * (a[1] == b[1]) for a in rows if a[2] for b in rows if not b[2]]
     assert (got.tp, got.fp, got.tn, got.fn) == (2, 1, 2, 1) and math.isclose(got.auc, sum(pairs) / len(pairs))
     assert math.isclose(got.f1, 2 / 3) and math.isclose(got.accuracy, 4 / 6)
+
+
+def test_features_ride_along_without_joins_back(spark, monkeypatch):
+    """Few distinct identifiers: a transaction's features come from its own row and broadcast maps. Many: the same values."""
+    rows = [(f"T{k}", f"A{k % 3}", None if k == 4 else f"B{k}", f"D{k % 4}", f"I{k // 2}") for k in range(12)]
+    txns = spark.createDataFrame(rows, "transaction_id string, sender_account string, receiver_account string, device_hash string, ip_address string")
+    maps = encodings.frequency_maps(txns)
+    few = encodings.apply_frequency(txns, maps, keep=["ip_address"])
+    assert {tuple(r) for r in few.collect()} == {(t, i, 4, 1, 3, 2) for t, _, _, _, i in rows}
+    assert "SortMergeJoin" not in few._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(encodings, "BROADCAST_MAP_ROWS", 3)
+    many = encodings.apply_frequency(txns, maps, keep=["ip_address"])
+    assert {tuple(r) for r in many.collect()} == {tuple(r) for r in few.collect()}
