@@ -108,6 +108,17 @@ def test_decoding_follows_characters_across_tokens(ranks):
         assert decode(list(broken)) == broken.decode(errors="replace")
 
 
+def test_pre_tokens_in_use_are_encoded_once(ranks, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "KEPT_PIECES", 20)
+    machine, asked = byte_pairs.Transducer(byte_pairs.parse_ranks(ranks)), []
+    encode = machine.encode
+    monkeypatch.setattr(machine, "encode", lambda piece: asked.append(piece) or encode(piece))
+    known = byte_pairs.Pieces(machine)
+    for k in range(100):
+        assert known[" often"] == tuple(encode(b" often")) and known[f" rare{k}"] == tuple(encode(f" rare{k}".encode()))
+    assert asked.count(b" often") == 1 and len(known) <= 20
+
+
 # -- prefix trie ----------------------------------------------------------------------------------
 
 def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> set[tuple]:

@@ -28,6 +28,7 @@ from txnlens.llm.token_counts import BREAK, SPLIT_PATTERN, read_ranks
 KEPT = 400_000  # states and pairs of tokens
 KEPT_PIECES = 150_000
 LONG_PIECE = 64
+DECODED_TOKENS = 4096
 PART_CHARS = 1 << 20
 
 
@@ -54,7 +55,7 @@ class Transducer:
         self.never = max(self.tokens) + 1
         # Every start of a token, with the token's number where it is a whole one.
         self.starts = {token[:n]: None for token in ranks for n in range(1, len(token))} | ranks
-        self.neighbours: dict[int, bool] = {}  # pairs of tokens as one number
+        self.neighbours: dict[tuple[int | None, int], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -65,26 +66,25 @@ class Transducer:
     def merge(self, text: bytes) -> list[bytes]:
         """The encoding of a few bytes by the definition: join the leftmost of the lowest-ranked neighbours, again and
         again."""
-        rank = lambda k: self.ranks.get(parts[k] + parts[k + 1], self.never)
+        rank, never = self.ranks.get, self.never
         parts = [text[k:k + 1] for k in range(len(text))]
-        pairs = [rank(k) for k in range(len(parts) - 1)]
-        while pairs and (least := min(pairs)) < self.never:
+        pairs = [rank(text[k:k + 2], never) for k in range(len(text) - 1)]
+        while pairs and (least := min(pairs)) < never:
             k = pairs.index(least)
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            parts[k] = joined = parts[k] + parts.pop(k + 1)
             del pairs[k]
             if k:
-                pairs[k - 1] = rank(k - 1)
+                pairs[k - 1] = rank(parts[k - 1] + joined, never)
             if k < len(pairs):
-                pairs[k] = rank(k)
+                pairs[k] = rank(joined + parts[k + 1], never)
         return parts
 
     def _fits(self, before: int | None, token: int) -> bool:
         """Whether ``token`` may follow ``before`` in an encoding (or start one)."""
-        key = token if before is None else (before + 1) * self.never + token
-        known = self.neighbours.get(key)
+        known = self.neighbours.get((before, token))
         if known is None:
             pair = [self.tokens[t] for t in (before, token) if t is not None]
-            known = self.neighbours[key] = self.merge(b"".join(pair)) == pair
+            known = self.neighbours[before, token] = self.merge(b"".join(pair)) == pair
         return known
 
     def _path(self, ends: tuple, stop: int) -> tuple:
@@ -152,20 +152,25 @@ class Transducer:
         if len(self.states) + len(self.neighbours) > KEPT:
             self._forget()
         out = self._run(piece, strict=False)
-        return out if all(map(self._fits, out[:-1], out[1:])) else self._run(piece, strict=True)
+        if all(map(self.neighbours.get, zip(out, out[1:]))) or all(map(self._fits, out, out[1:])):  # most pairs are known
+            return out
+        return self._run(piece, strict=True)
 
 
 class Pieces(dict):
-    """Encodings of the pre-tokens seen lately."""
+    """Encodings of the pre-tokens seen lately. When half of the room is full, these become the older ones, and those that
+    are still in use come back from there."""
 
     def __init__(self, machine: Transducer):
         super().__init__()
         self.machine = machine
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        found = tuple(self.machine.encode(piece.encode()))
+        found = self.older.get(piece) or tuple(self.machine.encode(piece.encode()))
         if len(piece) <= LONG_PIECE:
-            if len(self) >= KEPT_PIECES:
+            if len(self) >= KEPT_PIECES // 2:
+                self.older = dict(self)
                 self.clear()
             self[piece] = found
         return found
@@ -180,28 +185,18 @@ def parts(text: str) -> Iterator[str]:
     yield text[at:] if at else text
 
 
-class Decoder(dict):
-    """Text of tokens as they arrive. A state is the start of a character that later tokens complete; each maps a token
-    to the text that it finishes and the next state. Bytes that can't be UTF-8 become U+FFFD."""
+class Decoder:
+    """Text of tokens as they arrive, some thousand at a time. A character that they leave unfinished is completed by the
+    next ones. Bytes that can't be UTF-8 become U+FFFD."""
 
     def __init__(self, tokens: dict[int, bytes]):
-        super().__init__()
         self.tokens = tokens
         self.utf8 = codecs.getincrementaldecoder("utf-8")("replace")
 
-    def __missing__(self, key: tuple[bytes, int]) -> tuple[str, bytes]:
-        open_bytes, token = key
-        self.utf8.setstate((open_bytes, 0))
-        text = self.utf8.decode(self.tokens[token])
-        self[key] = found = text, self.utf8.getstate()[0]
-        return found
-
     def decode(self, ids: list[int]) -> str:
-        out, state = [], b""
-        for token in ids:
-            text, state = self[state, token]
-            out.append(text)
-        return "".join(out) + ("�" if state else "")
+        self.utf8.reset()
+        out = [self.utf8.decode(b"".join(map(self.tokens.__getitem__, ids[k:k + DECODED_TOKENS]))) for k in range(0, len(ids), DECODED_TOKENS)]
+        return "".join(out) + self.utf8.decode(b"", final=True)
 
 
 def parse_ranks(ranks: bytes) -> dict[bytes, int]:
