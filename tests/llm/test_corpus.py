@@ -267,3 +267,15 @@ def test_hashing_of_a_long_text_needs_little_memory():
     assert peak < 16 * len(text)
     at = suffixes.BLOCK - 10  # a q-gram across two blocks
     assert buckets[at] == suffixes.gram_buckets(text[at:at + suffixes.GRAM])[0]
+
+
+def test_search_for_repeats_in_a_task_needs_little_memory():
+    half = np.random.default_rng(5).integers(97, 123, 1_000_000).astype(np.uint8)
+    text, n = np.concatenate([half, half]), 500
+    size = np.full(n, len(text) // n)
+    tracemalloc.start()
+    (doc, start, stop), (fresh, *_) = suffixes._settle(np.arange(n), np.zeros(n, np.int64), text, np.cumsum(size) - size, size, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(doc) == list(range(n // 2, n)) and not start.any() and (stop == size[0]).all() and list(fresh) == list(range(n // 2))
+    assert peak < 90 * len(text)

@@ -71,7 +71,7 @@ def first_owner(flat: np.ndarray, starts: np.ndarray, owner: np.ndarray, length:
     along the string, which gives finer buckets; a start that is alone in its bucket is done."""
     first = owner.copy()
     buckets = gram_buckets(flat)
-    left = np.arange(len(starts))
+    left = np.arange(len(starts), dtype=starts.dtype)
     own = buckets[starts]
     offsets = [*range(GRAM, length - GRAM, GRAM), length - GRAM]
     for k in range(len(offsets) + 1):
@@ -101,6 +101,27 @@ def _runs(doc: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray,
     return doc[begin], start[begin], start[last if len(begin) else begin] + length
 
 
+def _settle(doc: np.ndarray, start: np.ndarray, flat: np.ndarray, at: np.ndarray, size: np.ndarray, length: int) -> tuple[tuple, tuple]:
+    """Split fragments into repeated spans and those with strings that no smaller document here has. A fragment is
+    ``size`` bytes of ``flat`` from ``at``, which stand at ``start`` in ``doc``."""
+    n = np.maximum(size - length + 1, 0)
+    # One entry per string: half-width numbers where they suffice, as these arrays are many times as large as the text.
+    narrow = np.int32 if len(flat) < 1 << 31 else np.int64
+    of = np.repeat(np.arange(len(doc), dtype=narrow), n)
+    where = np.arange(len(of), dtype=narrow)
+    where += np.repeat((at - np.cumsum(n) + n).astype(narrow), n)
+    owner = np.unique(doc, return_inverse=True)[1].astype(narrow)[of]
+    again = first_owner(flat, where, owner, length) < owner
+    del owner
+    position = lambda chosen: start[of[chosen]] + where[chosen] - at[of[chosen]]
+    new = np.flatnonzero(~again)
+    fragment = of[new]
+    begin = np.flatnonzero(np.append(True, fragment[1:] != fragment[:-1])[:len(fragment)])
+    left, right = new[begin], new[np.append(begin[1:], len(new))[:len(begin)] - 1]
+    return (_runs(doc[of[again]], position(again), length),
+            (fragment[begin], position(left), where[left], where[right].astype(np.int64) + length))
+
+
 def _flat(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column, one text after the other, and where each ends."""
     raw = [b"" if x is None else x for x in batch.column(column).cast(pa.binary()).to_pylist()]
@@ -182,27 +203,13 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
               .groupBy("text_key").agg(F.collect_set("gram").alias("grams")))
     wanted = shared.join(firsts.select("text_key", F.col("first").alias("doc_id")), "text_key").select("doc_id", "grams")
 
-    def settle(doc, start, flat, at, size):
-        """Split fragments into repeated spans and those with strings that no smaller document here has. A fragment is
-        ``size`` bytes of ``flat`` from ``at``, which stand at ``start`` in ``doc``."""
-        n = np.maximum(size - length + 1, 0)
-        where = ragged(at, n)
-        of = np.repeat(np.arange(len(doc)), n)
-        position = start[of] + where - at[of]
-        again = first_owner(flat, where, doc[of], length) < doc[of]
-        new = np.flatnonzero(~again)
-        owner = of[new]
-        begin = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)])
-        left, right = where[new[begin]], where[new[np.append(begin[1:], len(new))[:len(begin)] - 1]]
-        return _runs(doc[of][again], position[again], length), (owner[begin], position[new[begin]], left, right + length)
-
     def fragments(batches):
         held, size = [], 0
 
         def flush():
             doc, start, gram, length_, raw = (np.concatenate(c) for c in zip(*held, strict=True))
             at = np.cumsum(length_) - length_
-            (d, a, b), (of, begin, left, right) = settle(doc, start, raw, at, length_)
+            (d, a, b), (of, begin, left, right) = _settle(doc, start, raw, at, length_, length)
             content = raw.tobytes()
             pieces = [content[x:y] for x, y in zip(left.tolist(), right.tolist(), strict=True)]
             part = (gram[of] >> np.uint64(32)) % np.uint64(parts * 8)
@@ -237,8 +244,8 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
         rest = table.filter(table["piece"].is_valid())
         raw = rest["piece"].to_pylist()
         size = np.fromiter(map(len, raw), np.int64, len(raw))
-        spans, _ = settle(rest["doc_id"].to_numpy(), rest["start"].to_numpy(), np.frombuffer(b"".join(raw), np.uint8),
-                          np.cumsum(size) - size, size)
+        spans, _ = _settle(rest["doc_id"].to_numpy(), rest["start"].to_numpy(), np.frombuffer(b"".join(raw), np.uint8),
+                          np.cumsum(size) - size, size, length)
         return pa.table({c: np.concatenate([done[c].to_numpy(), s]) for c, s in zip(("doc_id", "start", "stop"), spans, strict=True)})
 
     names = ["part", "doc_id", "start", "stop", "piece"]
